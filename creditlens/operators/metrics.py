@@ -53,6 +53,14 @@ def roc_auc(df: DataFrame, keys: list[str], label: str = "label", score: str = "
 FAMILY_ORDER = {"logreg": 0, "rf": 1}
 
 
+def champion_family(aucs: dict[str, float | None]) -> str:
+    """The family with the highest non-null AUC; on equal AUC the earlier family (logreg) wins."""
+    scored = [(f, a) for f, a in aucs.items() if a is not None]
+    if not scored:
+        raise ValueError("no model family has a test AUC")
+    return min(scored, key=lambda fa: (-fa[1], FAMILY_ORDER.get(fa[0], len(FAMILY_ORDER)), fa[0]))[0]
+
+
 def pick_champion(board: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: the family with the highest non-null AUC (logistic regression wins ties)."""
     fam_rank = F.coalesce(
