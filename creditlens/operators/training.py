@@ -8,7 +8,8 @@ over many tasks.
 
 Model families (MLlib underneath, preprocessing fitted inside every fit):
   * logistic regression minimising C x summed log-loss + penalty, the
-    intercept penalised like the weight of a constant feature 1;
+    intercept penalised like the weight of a constant feature 1
+    (:mod:`creditlens.operators.logistic`);
   * random forest with Gini splits over a random square root of the features.
 Both start with :class:`MedianStandardScaler`, so a saved model carries its
 fill values and scaling and binds features by name.
@@ -22,18 +23,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark import keyword_only
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from creditlens.operators.logistic import PenalizedLogisticRegression
 from creditlens.operators.metrics import roc_auc
 from creditlens.operators.scale import MedianStandardScaler
 
@@ -119,48 +117,10 @@ def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float =
 
 # ---------------------------------------------------------------- model families
 
-class PenalizedLogisticRegression(Estimator, HasFeaturesCol, HasLabelCol, DefaultParamsReadable,
-                                  DefaultParamsWritable):
-    """Logistic regression minimising C x summed log-loss + penalty(weights).
-
-    MLlib minimises the mean loss + regParam x penalty, so regParam = 1 / (C n)
-    with n the rows of this fit.  No separate intercept: a constant 1 feature
-    is penalised like any weight.
-    """
-
-    C = Param(Params._dummy(), "C", "inverse regularisation strength", TypeConverters.toFloat)
-    penalty = Param(Params._dummy(), "penalty", "l1 or l2", TypeConverters.toString)
-    maxIter = Param(Params._dummy(), "maxIter", "solver iterations", TypeConverters.toInt)
-    tol = Param(Params._dummy(), "tol", "solver tolerance", TypeConverters.toFloat)
-
-    @keyword_only
-    def __init__(self, *, C: float = 1.0, penalty: str = "l2", featuresCol: str = VECTOR,
-                 labelCol: str = "label", maxIter: int = 1000, tol: float = 1e-10):
-        super().__init__()
-        self._setDefault(C=1.0, penalty="l2", featuresCol=VECTOR, labelCol="label", maxIter=1000, tol=1e-10)
-        self._set(**self._input_kwargs)
-
-    def _fit(self, dataset: DataFrame):
-        c = self.getOrDefault(self.C)
-        pen = self.getOrDefault(self.penalty)
-        if pen not in ("l1", "l2"):
-            raise ValueError(f"penalty must be l1 or l2, not {pen!r}")
-        n = dataset.count()
-        lr = LogisticRegression(
-            featuresCol=self.getOrDefault(self.featuresCol), labelCol=self.getOrDefault(self.labelCol),
-            regParam=1.0 / (c * max(n, 1)), elasticNetParam=1.0 if pen == "l1" else 0.0,
-            fitIntercept=False, standardization=False,
-            maxIter=self.getOrDefault(self.maxIter), tol=self.getOrDefault(self.tol),
-        )
-        return lr.fit(dataset)
-
-
 def logreg_pipeline(features: list[str], label: str, C: float = 1.0, penalty: str = "l2") -> Pipeline:
     return Pipeline(stages=[
         MedianStandardScaler(inputCols=list(features)),
-        SQLTransformer(statement="SELECT *, 1.0 AS _bias FROM __THIS__"),
-        VectorAssembler(inputCols=list(features) + ["_bias"], outputCol=VECTOR),
-        PenalizedLogisticRegression(C=C, penalty=penalty, labelCol=label),
+        PenalizedLogisticRegression(inputCols=list(features), labelCol=label, C=C, penalty=penalty),
     ])
 
 
