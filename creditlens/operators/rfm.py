@@ -83,9 +83,12 @@ def elapsed_days_per_customer(parsed: DataFrame, snapshot: dt.datetime | None =
 def rfm_metrics(
     kept: DataFrame, snapshot: dt.datetime | None = None, amount: str = "transaction_amount"
 ) -> DataFrame:
-    """Recency (days since last parsed time), frequency (non-null amounts) and monetary (signed sum)."""
-    per = with_snapshot(_per_customer(kept, amount), snapshot)
-    return per.where(F.col(KEY).isNotNull()).select(
+    """Recency (days since last parsed time), frequency (non-null amounts) and monetary (signed sum).
+
+    Rows without a customer take no part, not even in the snapshot.
+    """
+    per = with_snapshot(_per_customer(kept.where(F.col(KEY).isNotNull()), amount), snapshot)
+    return per.select(
         KEY,
         elapsed_days(F.col("snapshot"), F.col("last_time")).alias("recency"),
         "frequency",

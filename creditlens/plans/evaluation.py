@@ -64,3 +64,45 @@ def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_exists(spark: SparkSession, data_dir: str) -> bool:
     return path_exists(spark, output_path(spark, data_dir, "leaderboard", "history"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+CLASSIFICATION_METRICS_SQL = """
+WITH c AS (SELECT run_id, family, count(*) AS n, count(*) FILTER (WHERE predicted = label) AS ok,
+             count(*) FILTER (WHERE predicted = 1 AND label = 1) AS tp, count(*) FILTER (WHERE predicted = 1) AS pp,
+             count(*) FILTER (WHERE label = 1) AS ap
+           FROM holdout_scores GROUP BY run_id, family)
+SELECT run_id, family, n AS n_test, ok / n AS accuracy,
+  CASE WHEN pp = 0 THEN 0.0 ELSE tp / pp END AS precision,
+  CASE WHEN ap = 0 THEN 0.0 ELSE tp / ap END AS recall,
+  CASE WHEN pp + ap = 0 THEN 0.0 ELSE 2.0 * tp / (pp + ap) END AS f1
+FROM c
+"""
+
+# pairs counted through ranks: every positive beats the negatives below its score, ties count half
+ROC_AUC_SQL = """
+WITH s AS (SELECT run_id, family, risk_score, count(*) FILTER (WHERE label = 1) AS pos,
+             count(*) FILTER (WHERE label = 0) AS neg
+           FROM holdout_scores GROUP BY run_id, family, risk_score),
+b AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY run_id, family ORDER BY risk_score
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM s)
+SELECT run_id, family, sum(pos)::BIGINT AS n_pos, sum(neg)::BIGINT AS n_neg,
+  CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS roc_auc
+FROM b GROUP BY run_id, family
+"""
+
+MODEL_LEADERBOARD_SQL = f"""
+WITH p AS (SELECT run_id, family, any_value(params) AS params FROM holdout_scores GROUP BY run_id, family)
+SELECT p.run_id, p.family, p.params, m.n_test, m.accuracy, m.precision, m.recall, m.f1, a.roc_auc
+FROM p JOIN ({CLASSIFICATION_METRICS_SQL}) m USING (run_id, family) JOIN ({ROC_AUC_SQL}) a USING (run_id, family)
+"""
+
+SELECT_CHAMPION_SQL = f"""
+WITH b AS ({MODEL_LEADERBOARD_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY roc_auc DESC,
+                 CASE family WHEN 'logreg' THEN 0 WHEN 'rf' THEN 1 ELSE 2 END, family) AS rn
+      FROM b WHERE roc_auc IS NOT NULL)
+SELECT r.run_id, r.family, r.params, r.roc_auc,
+  (SELECT max(o.roc_auc) FROM b o WHERE o.run_id = r.run_id AND o.family <> r.family) AS runner_up_auc
+FROM r WHERE rn = 1
+"""

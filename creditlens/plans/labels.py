@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import rfm
+from creditlens.plans.ledger import PARSED_TXNS_SQL
 from creditlens.sources.tables import read_table
 from creditlens.workspace import output_path
 
@@ -121,3 +122,43 @@ def rfm_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def proxy_risk_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proxy high-risk label of every profiled customer."""
     return run_labelling(spark, data_dir).labelled
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# strict parsing: rows whose non-empty time text fails are left out; rows without a customer too
+RFM_METRICS_SQL = f"""
+WITH p AS (SELECT * FROM ({PARSED_TXNS_SQL}) WHERE parse_ok IS DISTINCT FROM false AND customer_id IS NOT NULL),
+snap AS (SELECT max(utc_time) + INTERVAL 1 DAY AS snapshot FROM p),
+c AS (SELECT customer_id, max(utc_time) AS last_time,
+        count(CASE WHEN isnan(transaction_amount) THEN NULL ELSE transaction_amount END) AS frequency,
+        coalesce(sum(CASE WHEN isnan(transaction_amount) THEN NULL ELSE transaction_amount END), 0.0) AS monetary
+      FROM p GROUP BY customer_id)
+SELECT customer_id, floor((epoch_us(snapshot) - epoch_us(last_time)) / 86400000000.0)::BIGINT AS recency,
+  frequency, monetary
+FROM c, snap
+"""
+
+RFM_STANDARDIZED_SQL = f"""
+WITH r AS (SELECT customer_id, recency::DOUBLE AS r, frequency::DOUBLE AS f, monetary AS m
+           FROM ({RFM_METRICS_SQL}) WHERE recency IS NOT NULL),
+s AS (SELECT avg(r) mr, stddev_pop(r) sr, avg(f) mf, stddev_pop(f) sf, avg(m) mm, stddev_pop(m) sm FROM r)
+SELECT customer_id,
+  CASE WHEN sr = 0 THEN 0.0 ELSE (r - mr) / sr END AS z_recency,
+  CASE WHEN sf = 0 THEN 0.0 ELSE (f - mf) / sf END AS z_frequency,
+  CASE WHEN sm = 0 THEN 0.0 ELSE (m - mm) / sm END AS z_monetary
+FROM r, s
+"""
+
+HIGH_RISK_CLUSTER_SQL = f"""
+WITH z AS (SELECT *, (customer_id % 3)::INT AS cluster FROM ({RFM_STANDARDIZED_SQL})),
+c AS (SELECT cluster, avg(z_recency) - avg(z_frequency) - avg(z_monetary) AS score FROM z GROUP BY cluster),
+top AS (SELECT cluster FROM c ORDER BY score DESC, cluster LIMIT 1)
+SELECT customer_id, cluster, CASE WHEN cluster = (SELECT cluster FROM top) THEN 1 ELSE 0 END AS is_high_risk
+FROM z
+"""
+
+ATTACH_LABEL_SQL = f"""
+SELECT p.*, coalesce(h.is_high_risk, 0)::INT AS is_high_risk
+FROM customer_profiles p LEFT JOIN ({HIGH_RISK_CLUSTER_SQL}) h ON p.customer_id = h.customer_id
+"""

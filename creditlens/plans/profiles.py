@@ -116,3 +116,71 @@ def column_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         *[encode.onehot_column(F.col(c), dicts[c]).alias(f"{c}_onehot") for c in CATEGORICAL],
         *rest,
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# missing flags of the eight profile columns (NaN income counts as missing)
+_PROFILE_NULLS = """(CASE WHEN registered_at IS NULL THEN 1 ELSE 0 END + CASE WHEN segment IS NULL THEN 1 ELSE 0 END
+  + CASE WHEN region IS NULL THEN 1 ELSE 0 END + CASE WHEN kyc_level IS NULL THEN 1 ELSE 0 END
+  + CASE WHEN monthly_income IS NULL OR isnan(monthly_income) THEN 1 ELSE 0 END
+  + CASE WHEN age IS NULL THEN 1 ELSE 0 END + CASE WHEN phone_verified IS NULL THEN 1 ELSE 0 END
+  + CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END)"""
+
+DROP_SPARSE_ROWS_SQL = f"""
+SELECT *, {_PROFILE_NULLS} / 8.0 AS missing_share FROM customer_profiles WHERE {_PROFILE_NULLS} / 8.0 < 0.25
+"""
+
+DROP_INCOMPLETE_ROWS_SQL = f"""
+SELECT * FROM customer_profiles WHERE {_PROFILE_NULLS} = 0
+"""
+
+_NUMERIC_PROFILE = """SELECT customer_id, kyc_level::DOUBLE AS kyc_level,
+  CASE WHEN isnan(monthly_income) THEN NULL ELSE monthly_income END AS monthly_income, age::DOUBLE AS age
+FROM customer_profiles"""
+
+IMPUTE_MEAN_SQL = f"""
+WITH p AS ({_NUMERIC_PROFILE}), f AS (SELECT avg(kyc_level) k, avg(monthly_income) i, avg(age) a FROM p)
+SELECT customer_id, coalesce(kyc_level, k) AS kyc_level, coalesce(monthly_income, i) AS monthly_income,
+  coalesce(age, a) AS age
+FROM p, f
+"""
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH p AS ({_NUMERIC_PROFILE}),
+f AS (SELECT quantile_cont(kyc_level, 0.5) k, quantile_cont(monthly_income, 0.5) i, quantile_cont(age, 0.5) a FROM p)
+SELECT customer_id, coalesce(kyc_level, k) AS kyc_level, coalesce(monthly_income, i) AS monthly_income,
+  coalesce(age, a) AS age
+FROM p, f
+"""
+
+IMPUTE_MOST_FREQUENT_SQL = f"""
+WITH p AS ({_NUMERIC_PROFILE}),
+f AS (SELECT
+  (SELECT kyc_level FROM p WHERE kyc_level IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) k,
+  (SELECT monthly_income FROM p WHERE monthly_income IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) i,
+  (SELECT age FROM p WHERE age IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) a)
+SELECT customer_id, coalesce(kyc_level, k) AS kyc_level, coalesce(monthly_income, i) AS monthly_income,
+  coalesce(age, a) AS age
+FROM p, f
+"""
+
+IMPUTE_AND_SCALE_SQL = f"""
+WITH m AS ({IMPUTE_MEDIAN_SQL}),
+s AS (SELECT avg(kyc_level) mk, stddev_pop(kyc_level) sk, avg(monthly_income) mi, stddev_pop(monthly_income) si,
+             avg(age) ma, stddev_pop(age) sa FROM m)
+SELECT customer_id,
+  CASE WHEN sk = 0 THEN 0.0 ELSE (kyc_level - mk) / sk END AS kyc_level,
+  CASE WHEN si = 0 THEN 0.0 ELSE (monthly_income - mi) / si END AS monthly_income,
+  CASE WHEN sa = 0 THEN 0.0 ELSE (age - ma) / sa END AS age
+FROM m, s
+"""
+
+# codes in code-point order of the text, NULL read as 'nan'
+LABEL_ENCODE_SQL = """
+WITH s AS (SELECT DISTINCT coalesce(segment, 'nan') AS v FROM customer_profiles),
+r AS (SELECT DISTINCT coalesce(region, 'nan') AS v FROM customer_profiles),
+sc AS (SELECT v, (row_number() OVER (ORDER BY v) - 1)::INT AS code FROM s),
+rc AS (SELECT v, (row_number() OVER (ORDER BY v) - 1)::INT AS code FROM r)
+SELECT p.customer_id, sc.code AS segment_code, rc.code AS region_code
+FROM customer_profiles p JOIN sc ON coalesce(p.segment, 'nan') = sc.v JOIN rc ON coalesce(p.region, 'nan') = rc.v
+"""

@@ -137,3 +137,110 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .orderBy("position")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+_NUMERIC_LONG = """(UNPIVOT (SELECT txn_id, ingested_at, country_code::DOUBLE AS country_code,
+    CASE WHEN isnan(transaction_amount) THEN NULL ELSE transaction_amount END AS transaction_amount,
+    CASE WHEN isnan(value) THEN NULL ELSE value END AS value, pricing_strategy::DOUBLE AS pricing_strategy,
+    target::DOUBLE AS target FROM txns)
+  ON country_code, transaction_amount, value, pricing_strategy, target INTO NAME column_name VALUE v)"""
+
+_TEXT_LONG = """(UNPIVOT (SELECT currency_code, provider_id, product_id, product_category, channel_id,
+    transaction_datetime, memo FROM txns)
+  ON currency_code, provider_id, product_id, product_category, channel_id, transaction_datetime, memo
+  INTO NAME column_name VALUE value)"""
+
+PROFILE_NUMERIC_SQL = f"""
+SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+  quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM {_NUMERIC_LONG} GROUP BY column_name
+"""
+
+MISSING_REPORT_SQL = """
+WITH l AS (UNPIVOT (SELECT
+    count(*) - count(txn_id) AS txn_id, count(*) - count(batch_id) AS batch_id,
+    count(*) - count(account_id) AS account_id, count(*) - count(customer_id) AS customer_id,
+    count(*) - count(currency_code) AS currency_code, count(*) - count(country_code) AS country_code,
+    count(*) - count(provider_id) AS provider_id, count(*) - count(product_id) AS product_id,
+    count(*) - count(product_category) AS product_category, count(*) - count(channel_id) AS channel_id,
+    count(*) FILTER (WHERE transaction_amount IS NULL OR isnan(transaction_amount)) AS transaction_amount,
+    count(*) FILTER (WHERE value IS NULL OR isnan(value)) AS value,
+    count(*) - count(transaction_datetime) AS transaction_datetime,
+    count(*) - count(pricing_strategy) AS pricing_strategy, count(*) - count(memo) AS memo,
+    count(*) - count(target) AS target, count(*) - count(ingested_at) AS ingested_at, count(*) AS _rows
+  FROM txns) ON COLUMNS(* EXCLUDE (_rows)) INTO NAME column_name VALUE n_missing)
+SELECT column_name, n_missing::BIGINT AS n_missing, 100.0 * n_missing / _rows AS pct_missing,
+  row_number() OVER (ORDER BY n_missing DESC, column_name)::INT AS rank
+FROM l WHERE n_missing > 0
+"""
+
+BOX_STATS_SQL = f"""
+WITH l AS {_NUMERIC_LONG},
+q AS (SELECT column_name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+        quantile_cont(v, 0.75) AS q3 FROM l GROUP BY column_name),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT f.column_name, q1, median, q3, iqr, lower_fence, upper_fence,
+  min(v) FILTER (WHERE v >= lower_fence) AS lower_whisker, max(v) FILTER (WHERE v <= upper_fence) AS upper_whisker,
+  count(v) FILTER (WHERE v < lower_fence OR v > upper_fence) AS n_outliers
+FROM f JOIN l USING (column_name)
+GROUP BY ALL
+"""
+
+OUTLIER_ROWS_SQL = f"""
+WITH l AS {_NUMERIC_LONG}, b AS ({BOX_STATS_SQL})
+SELECT l.column_name, l.txn_id, l.ingested_at, l.v AS value
+FROM l JOIN b USING (column_name) WHERE l.v < b.lower_fence OR l.v > b.upper_fence
+"""
+
+HISTOGRAM_SQL = f"""
+WITH l AS {_NUMERIC_LONG},
+r AS (SELECT column_name, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+        CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM l GROUP BY column_name),
+g AS (SELECT column_name, b AS bin, lo + (b - 1) * (hi - lo) / 30 AS lower, lo + b * (hi - lo) / 30 AS upper
+      FROM r, range(1, 31) t(b))
+SELECT g.column_name, g.bin::INT AS bin, g.lower, g.upper,
+  count(l.v) FILTER (WHERE l.v >= g.lower AND (l.v < g.upper OR (g.bin = 30)))::BIGINT AS count
+FROM g LEFT JOIN l ON l.column_name = g.column_name
+GROUP BY ALL
+"""
+
+PREVIEW_SQL = """
+SELECT row_number() OVER (ORDER BY ingested_at, txn_id)::INT AS ordinal, txn_id, customer_id, transaction_amount,
+  transaction_datetime, product_category, channel_id, memo, target, ingested_at
+FROM txns ORDER BY ingested_at, txn_id LIMIT 5
+"""
+
+TOP_VALUES_SQL = f"""
+WITH c AS (SELECT column_name, value, count(*) AS count FROM {_TEXT_LONG} GROUP BY column_name, value),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS rank
+      FROM c)
+SELECT column_name, rank::INT AS rank, value, count FROM r WHERE rank <= 20
+"""
+
+PROFILE_CATEGORICAL_SQL = f"""
+WITH c AS (SELECT column_name, value, count(*) AS n FROM {_TEXT_LONG} GROUP BY column_name, value),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rk FROM c)
+SELECT column_name, sum(n)::BIGINT AS count, count(*) AS n_distinct, max(value) FILTER (WHERE rk = 1) AS top,
+  max(n) FILTER (WHERE rk = 1) AS top_freq
+FROM r GROUP BY column_name
+"""
+
+CORRELATION_MATRIX_SQL = """
+WITH t AS (SELECT country_code::DOUBLE AS country_code,
+    CASE WHEN isnan(transaction_amount) THEN NULL ELSE transaction_amount END AS transaction_amount,
+    CASE WHEN isnan(value) THEN NULL ELSE value END AS value, pricing_strategy::DOUBLE AS pricing_strategy,
+    target::DOUBLE AS target FROM txns),
+n AS (SELECT * FROM (VALUES ('country_code'), ('transaction_amount'), ('value'), ('pricing_strategy'), ('target'))
+      v(c)),
+l AS (SELECT a.c AS column_a, b.c AS column_b,
+        CASE a.c WHEN 'country_code' THEN t.country_code WHEN 'transaction_amount' THEN t.transaction_amount
+          WHEN 'value' THEN t.value WHEN 'pricing_strategy' THEN t.pricing_strategy ELSE t.target END AS x,
+        CASE b.c WHEN 'country_code' THEN t.country_code WHEN 'transaction_amount' THEN t.transaction_amount
+          WHEN 'value' THEN t.value WHEN 'pricing_strategy' THEN t.pricing_strategy ELSE t.target END AS y
+      FROM t, n a, n b)
+SELECT column_a, column_b, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n_pairs,
+  CASE WHEN regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 AND regr_count(y, x) >= 2
+       THEN least(1.0, greatest(-1.0, regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)))) END AS correlation
+FROM l GROUP BY column_a, column_b
+"""
