@@ -34,7 +34,7 @@ from creditlens.operators.scale import column_statistics
 from creditlens.plans import labels
 from creditlens.sources.csv_sink import write_csv
 from creditlens.sources.tables import read_table
-from creditlens.workspace import output_path
+from creditlens.workspace import run_path
 
 KEY = "customer_id"
 TARGET = "target"
@@ -51,7 +51,7 @@ def _rows_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_woe_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
     rows = _rows_with_target(spark, data_dir)
-    path = output_path(spark, data_dir, "woe", "rows")
+    path = run_path(spark, data_dir, "woe", "rows")
     rows.write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path)
     return rows, woe.fit_woe(rows, WOE_FEATURES, TARGET)
@@ -89,7 +89,7 @@ def _slot_name(column: str, category: str | None) -> str:
 def run_prepare_features(spark: SparkSession, data_dir: str, threshold: float = PREPARE_THRESHOLD,
                          impute_strategy: str = "median") -> PreparedFeatures:
     """Run the feature job and write its outputs; returns the matrix read back."""
-    base = output_path(spark, data_dir, "features")
+    base = run_path(spark, data_dir, "features")
     table = cust.customer_feature_table(read_table(spark, data_dir, "txns")).where(F.col(KEY).isNotNull())
 
     # kept rows whose time text is non-empty but does not parse: recorded, not dropped
@@ -184,6 +184,6 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.col("is_high_risk"), F.lit(0)).cast("int").alias("is_high_risk"),
         )
     )
-    path = output_path(spark, data_dir, "features", "labelled")
+    path = run_path(spark, data_dir, "features", "labelled")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import rfm
 from creditlens.plans.ledger import PARSED_TXNS_SQL
 from creditlens.sources.tables import read_table
-from creditlens.workspace import output_path
+from creditlens.workspace import run_path
 
 
 @dataclass
@@ -49,19 +49,6 @@ def rfm_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_standardized(rfm_metrics(spark, data_dir))
 
 
-def high_risk_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag rule on fixed stand-in clusters (customer_id mod 3), for checking the rule alone."""
-    z = rfm.rfm_standardized(rfm_metrics(spark, data_dir))
-    stand_in = z.withColumn("cluster", F.pmod(F.col("customer_id"), F.lit(3)).cast("int"))
-    return rfm.flag_high_risk_cluster(stand_in)
-
-
-def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stand-in cluster flags attached to every profiled customer, 0 when absent."""
-    profiles = read_table(spark, data_dir, "customer_profiles")
-    return rfm.attach_label(profiles, high_risk_cluster(spark, data_dir))
-
-
 def run_labelling(
     spark: SparkSession,
     data_dir: str,
@@ -71,24 +58,24 @@ def run_labelling(
 ) -> LabelRun:
     """Run the whole labelling job and write its tables; returns them read back."""
     metrics, bad = _strict_rfm(spark, data_dir, snapshot)
-    qpath = output_path(spark, data_dir, "labels", "quarantine")
+    qpath = run_path(spark, data_dir, "labels", "quarantine")
     bad.select("txn_id", "customer_id", "ingested_at", "transaction_datetime").write.mode(
         "overwrite"
     ).parquet(qpath)
     quarantined = spark.read.parquet(qpath).count()
 
-    mpath = output_path(spark, data_dir, "labels", "rfm")
+    mpath = run_path(spark, data_dir, "labels", "rfm")
     metrics.write.mode("overwrite").parquet(mpath)
     metrics = spark.read.parquet(mpath)
 
     z = rfm.rfm_standardized(metrics)
     clusters = rfm.kmeans_clusters(z, k=k, seed=seed)
-    cpath = output_path(spark, data_dir, "labels", "clusters")
+    cpath = run_path(spark, data_dir, "labels", "clusters")
     clusters.write.mode("overwrite").parquet(cpath)
     clusters = spark.read.parquet(cpath)
 
     centres = rfm.cluster_centres(clusters, metrics)
-    cepath = output_path(spark, data_dir, "labels", "centres")
+    cepath = run_path(spark, data_dir, "labels", "centres")
     centres.write.mode("overwrite").parquet(cepath)
     centres = spark.read.parquet(cepath)
 
@@ -104,7 +91,7 @@ def run_labelling(
             F.coalesce(F.col("_flag"), F.lit(0)).cast("int").alias("is_high_risk"),
         )
     )
-    lpath = output_path(spark, data_dir, "labels", "labelled")
+    lpath = run_path(spark, data_dir, "labels", "labelled")
     labelled.write.mode("overwrite").parquet(lpath)
     return LabelRun(metrics, clusters, centres, spark.read.parquet(lpath), quarantined)
 
@@ -149,16 +136,3 @@ SELECT customer_id,
   CASE WHEN sm = 0 THEN 0.0 ELSE (m - mm) / sm END AS z_monetary
 FROM r, s
 """
-
-HIGH_RISK_CLUSTER_SQL = f"""
-WITH z AS (SELECT *, (customer_id % 3)::INT AS cluster FROM ({RFM_STANDARDIZED_SQL})),
-c AS (SELECT cluster, avg(z_recency) - avg(z_frequency) - avg(z_monetary) AS score FROM z GROUP BY cluster),
-top AS (SELECT cluster FROM c ORDER BY score DESC, cluster LIMIT 1)
-SELECT customer_id, cluster, CASE WHEN cluster = (SELECT cluster FROM top) THEN 1 ELSE 0 END AS is_high_risk
-FROM z
-"""
-
-ATTACH_LABEL_SQL = f"""
-SELECT p.*, coalesce(h.is_high_risk, 0)::INT AS is_high_risk
-FROM customer_profiles p LEFT JOIN ({HIGH_RISK_CLUSTER_SQL}) h ON p.customer_id = h.customer_id
-"""

@@ -12,7 +12,7 @@ from creditlens.operators import customers as cust
 from creditlens.operators import rfm
 from creditlens.operators.scale import column_statistics, minmax_scale, standardize
 from creditlens.sources.tables import read_table
-from creditlens.workspace import output_path
+from creditlens.workspace import run_path
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted scaling statistics of the customer aggregates, also saved for scoring."""
     agg = cust.customer_aggregates(read_table(spark, data_dir, "txns"))
     stats = column_statistics(agg, _aggregate_columns())
-    path = output_path(spark, data_dir, "fitted", "scaler_statistics")
+    path = run_path(spark, data_dir, "fitted", "scaler_statistics")
     stats.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

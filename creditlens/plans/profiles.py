@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import cleaning, encode, impute
 from creditlens.operators.scale import standardize
 from creditlens.sources.tables import read_table
-from creditlens.workspace import output_path
+from creditlens.workspace import run_path
 
 NUMERIC = ["kyc_level", "monthly_income", "age"]
 CATEGORICAL = ["segment", "region"]
@@ -29,12 +29,12 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, threshold: float = 0
     profiles = _profiles(spark, data_dir)
     kept_rows = cleaning.drop_sparse_rows(profiles, threshold, share_col=None)
     report = cleaning.sparse_column_report(kept_rows, threshold)
-    rpath = output_path(spark, data_dir, "cleaning", "sparse_columns")
+    rpath = run_path(spark, data_dir, "cleaning", "sparse_columns")
     report.write.mode("overwrite").parquet(rpath)
     report = spark.read.parquet(rpath)
     kept_cols = [r["column_name"] for r in report.where("kept").orderBy("position").collect()]
     kept_rows.select(*kept_cols).write.mode("overwrite").parquet(
-        output_path(spark, data_dir, "cleaning", "profiles_cleaned")
+        run_path(spark, data_dir, "cleaning", "profiles_cleaned")
     )
     return report.select("column_name", "null_share", "kept")
 
@@ -100,7 +100,7 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted dictionaries of both encoders; also saved for scoring."""
     _, dicts = _fitted(spark, data_dir)
     table = encode.dictionary_table(spark, dicts)
-    path = output_path(spark, data_dir, "fitted", "category_codes")
+    path = run_path(spark, data_dir, "fitted", "category_codes")
     table.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import profiling as prof
 from creditlens.sources.tables import read_table
-from creditlens.workspace import output_path
+from creditlens.workspace import run_path
 
 # numeric ledger columns that are not identifiers
 NUMERIC = ["country_code", "transaction_amount", "value", "pricing_strategy", "target"]
@@ -103,7 +103,7 @@ def approx_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per ledger column; every section is also written as its own table."""
     txns = _txns(spark, data_dir)
-    base = output_path(spark, data_dir, "profile")
+    base = run_path(spark, data_dir, "profile")
     sections = {
         "overview": prof.overview(txns),
         "numeric": prof.numeric_summary(txns, NUMERIC),

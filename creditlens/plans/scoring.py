@@ -21,7 +21,7 @@ from creditlens.operators.requests import REQUEST_FEATURES, validated
 from creditlens.operators.training import score
 from creditlens.plans.training import champion_model
 from creditlens.sources.tables import read_table
-from creditlens.workspace import output_path
+from creditlens.workspace import run_path, output_path
 
 KEY = "customer_id"
 REQUEST_COLUMNS = ["request_id", "received_at", "valid", "errors", *REQUEST_FEATURES]
@@ -45,8 +45,8 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion scores of every valid request (repeats kept); rejects written aside."""
     model = champion_model(spark, data_dir)
     scores, rejects = score_requests(model, read_table(spark, data_dir, "score_requests"))
-    rejects.write.mode("overwrite").parquet(output_path(spark, data_dir, "scoring", "rejects"))
-    path = output_path(spark, data_dir, "scoring", "scores")
+    rejects.write.mode("overwrite").parquet(run_path(spark, data_dir, "scoring", "rejects"))
+    path = run_path(spark, data_dir, "scoring", "scores")
     scores.select(*SCORE_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -61,7 +61,7 @@ def customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY, F.coalesce(F.col("_active"), F.lit(False)).alias("has_activity"), *cust.SCORING_FEATURES
     )
     out = score(model, rows, [KEY, "has_activity"])
-    path = output_path(spark, data_dir, "scoring", "customer_scores")
+    path = run_path(spark, data_dir, "scoring", "customer_scores")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

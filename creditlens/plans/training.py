@@ -28,7 +28,7 @@ from creditlens.operators import training as T
 from creditlens.plans import labels
 from creditlens.plans.evaluation import append_to_history, leaderboard
 from creditlens.sources.tables import read_table
-from creditlens.workspace import output_path, path_exists
+from creditlens.workspace import run_path, output_path, path_exists
 
 KEY = "customer_id"
 LABEL = "is_high_risk"
@@ -44,7 +44,7 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = labels.run_labelling(spark, data_dir).labelled.select(KEY, F.col(LABEL).cast("int").alias(LABEL))
     rows = labelled.join(_features(spark, data_dir), KEY, "left")
     split = T.stratified_split(rows, LABEL, KEY)
-    path = output_path(spark, data_dir, "training", "rows")
+    path = run_path(spark, data_dir, "training", "rows")
     split.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -86,7 +86,7 @@ class SearchResult:
 def _search(spark: SparkSession, data_dir: str, rows: DataFrame) -> SearchResult:
     train = rows.where(F.col("split") == "train").persist()
     ranking = T.grid_search(train, FEATURES, LABEL, KEY)
-    path = output_path(spark, data_dir, "training", "grid")
+    path = run_path(spark, data_dir, "training", "grid")
     ranking.write.mode("overwrite").parquet(path)
     ranking = spark.read.parquet(path)
     cands = {(c.family, c.params_json): c for c in T.default_candidates()}
@@ -94,7 +94,7 @@ def _search(spark: SparkSession, data_dir: str, rows: DataFrame) -> SearchResult
     for r in ranking.where("is_best").collect():
         cand = cands[(r["family"], r["params"])]
         model = cand.pipeline(FEATURES, LABEL).fit(train)
-        model.write().overwrite().save(output_path(spark, data_dir, "training", "best", r["family"]))
+        model.write().overwrite().save(run_path(spark, data_dir, "training", "best", r["family"]))
         best[r["family"]] = (cand, model, r["mean_cv_auc"])
     train.unpersist()
     return SearchResult(ranking, best)
@@ -168,7 +168,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion scores on the test customers before saving and after reloading from a fresh session."""
     rows = training_rows(spark, data_dir)
     model = champion_model(spark, data_dir)
-    path = output_path(spark, data_dir, "models", "roundtrip")
+    path = run_path(spark, data_dir, "models", "roundtrip")
     model.write().overwrite().save(path)
     reloaded = PipelineModel.read().session(spark.newSession()).load(path)
     test = rows.where(F.col("split") == "test")

@@ -8,9 +8,11 @@ fresh scratch folder, so tests and notebooks still work.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +54,18 @@ def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "creditlens", tag, *parts])
 
 
+def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A fresh folder for one run's output under ``output_path``.
+
+    A job that writes a table and hands back a DataFrame reading it must not
+    overwrite files an earlier, still-lazy DataFrame reads; every call writes
+    its own ``run-<time>-<id>`` folder instead.  Earlier runs are left as
+    they are.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return "/".join([output_path(spark, data_dir, *parts), f"run-{stamp}-{uuid.uuid4().hex[:8]}"])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists at ``path`` (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm

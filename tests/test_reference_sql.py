@@ -22,8 +22,6 @@ CASES = [
     (ledger.scaler_statistics, ledger.SCALER_STATISTICS_SQL, ["column_name"]),
     (labels.rfm_metrics, labels.RFM_METRICS_SQL, ["customer_id"]),
     (labels.rfm_standardized, labels.RFM_STANDARDIZED_SQL, ["customer_id"]),
-    (labels.high_risk_cluster, labels.HIGH_RISK_CLUSTER_SQL, ["customer_id"]),
-    (labels.attach_label, labels.ATTACH_LABEL_SQL, ["customer_id"]),
     (profiles.drop_sparse_rows, profiles.DROP_SPARSE_ROWS_SQL, ["customer_id"]),
     (profiles.drop_incomplete_rows, profiles.DROP_INCOMPLETE_ROWS_SQL, ["customer_id"]),
     (profiles.impute_mean, profiles.IMPUTE_MEAN_SQL, ["customer_id"]),
