@@ -62,13 +62,12 @@ def with_snapshot(per_customer: DataFrame, snapshot: dt.datetime | None) -> Data
     """Attach the snapshot instant to every customer row.
 
     The snapshot is the maximum of the per-customer maxima (the NULL customer's
-    group included), so the ledger is scanned and shuffled only once; the
-    one-row snapshot table is broadcast.
+    group included); it enters each row as a scalar subquery, evaluated once.
     """
     if snapshot is not None:
         return per_customer.withColumn("snapshot", F.lit(snapshot).cast("timestamp_ntz"))
     snap = per_customer.agg(add_one_day(F.max("last_time")).alias("snapshot"))
-    return per_customer.crossJoin(F.broadcast(snap))
+    return per_customer.withColumn("snapshot", snap.scalar())
 
 
 def elapsed_days_per_customer(parsed: DataFrame, snapshot: dt.datetime | None = None) -> DataFrame:
@@ -222,7 +221,7 @@ def cluster_centres(clusters: DataFrame, rfm: DataFrame) -> DataFrame:
     out = cent.join(means, "cluster").join(sse, "cluster")
     out = out.withColumn("risk_score", risk_score("c_recency", "c_frequency", "c_monetary"))
     top = out.agg(F.max_by("cluster", F.struct(F.col("risk_score"), -F.col("cluster"))).alias("_top"))
-    out = out.crossJoin(F.broadcast(top)).withColumn("is_high_risk", F.col("cluster") == F.col("_top"))
+    out = out.withColumn("is_high_risk", F.col("cluster") == top.scalar())
     return out.select(
         "cluster", "n_customers", "c_recency", "c_frequency", "c_monetary", "risk_score",
         "mean_recency", "mean_frequency", "mean_monetary", "sse", "is_high_risk",
@@ -235,8 +234,8 @@ def flag_high_risk_cluster(clusters: DataFrame) -> DataFrame:
         (F.avg("z_recency") - F.avg("z_frequency") - F.avg("z_monetary")).alias("_risk")
     )
     top = scores.agg(F.max_by("cluster", F.struct(F.col("_risk"), -F.col("cluster"))).alias("_top"))
-    return clusters.crossJoin(F.broadcast(top)).select(
-        KEY, "cluster", (F.col("cluster") == F.col("_top")).cast("int").alias("is_high_risk")
+    return clusters.select(
+        KEY, "cluster", (F.col("cluster") == top.scalar()).cast("int").alias("is_high_risk")
     )
 
 

@@ -168,7 +168,7 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def grid_search(train: DataFrame, features: list[str], label: str, key: str,
-                candidates: list[Candidate] | None = None, fold_col: str = "fold", parallelism: int = 4) -> DataFrame:
+                candidates: list[Candidate] | None = None, fold_col: str = "fold", parallelism: int = 8) -> DataFrame:
     """Mean 3-fold cross-validated exact AUC per candidate, with in-family rank and best flag.
 
     Fits run concurrently from driver threads; every (candidate, fold)
