@@ -20,12 +20,8 @@ TIME_TEXT_PATTERN = (
 )
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, TIME_TEXT_PATTERN, idx)
-
-
-def _int_or_zero(part: Column) -> Column:
-    return F.when(part == "", F.lit(0)).otherwise(part.cast("int"))
+def _digits(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def wall_time(text: Column | str) -> Column:
@@ -40,15 +36,21 @@ def parse_time(text: Column | str) -> Column:
     FALSE for non-empty text that did not.
     """
     t = F.col(text) if isinstance(text, str) else text
+    # One pattern match per row.  Every group of the pattern is fixed-width,
+    # so once the text matches, the length tells which optional parts are
+    # present (10: date, 19: date and time, 20: with Z, 25: with an offset)
+    # and each field sits at a fixed position.
     matched = t.rlike(TIME_TEXT_PATTERN)
-    year = _group(t, 1).cast("int")
-    month = _group(t, 2).cast("int")
-    day = _group(t, 3).cast("int")
-    hour = _int_or_zero(_group(t, 4))
-    minute = _int_or_zero(_group(t, 5))
-    second = _int_or_zero(_group(t, 6))
-    sign = F.when(_group(t, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = sign * (_int_or_zero(_group(t, 9)) * 60 + _int_or_zero(_group(t, 10)))
+    n = F.length(t)
+    has_time = n >= 19
+    year = _digits(t, 1, 4)
+    month = _digits(t, 6, 2)
+    day = _digits(t, 9, 2)
+    hour = F.when(has_time, _digits(t, 12, 2)).otherwise(F.lit(0))
+    minute = F.when(has_time, _digits(t, 15, 2)).otherwise(F.lit(0))
+    second = F.when(has_time, _digits(t, 18, 2)).otherwise(F.lit(0))
+    sign = F.when(F.substring(t, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(n == 25, sign * (_digits(t, 21, 2) * 60 + _digits(t, 24, 2))).otherwise(F.lit(0))
     # make_timestamp accepts second = 60 as a carry into the next minute; a
     # clock never shows it, so reject it here.
     wall = F.when(

@@ -63,9 +63,13 @@ def with_snapshot(per_customer: DataFrame, snapshot: dt.datetime | None) -> Data
 
     The snapshot is the maximum of the per-customer maxima (the NULL customer's
     group included); it enters each row as a scalar subquery, evaluated once.
+    The per-customer table is checkpointed first to the session's shared
+    folder, so the ledger is scanned and parsed once for both uses.
     """
     if snapshot is not None:
         return per_customer.withColumn("snapshot", F.lit(snapshot).cast("timestamp_ntz"))
+    ensure_checkpoint_dir(per_customer.sparkSession)
+    per_customer = per_customer.checkpoint()
     snap = per_customer.agg(add_one_day(F.max("last_time")).alias("snapshot"))
     return per_customer.withColumn("snapshot", snap.scalar())
 
