@@ -9,17 +9,22 @@ and penalised like every other weight:
 MLlib's LogisticRegression cannot express this: it never penalises its
 intercept and it ignores constant columns, so a column of ones gets weight 0.
 
-Each iteration is one Spark aggregate over the training rows giving the
-loss, the gradient and the (p + 1) x (p + 1) Hessian of the log-loss part;
-the small Newton system (or, for l1, the coordinate-descent solve of the
-penalised quadratic model, as in GLMNET) runs on the driver.  A backtracking
-line search evaluates all trial step sizes in a single further aggregate.
+Each iteration is one pass over the training rows giving the loss, the
+gradient and the (p + 1) x (p + 1) Hessian of the log-loss part: every
+partition sums its Arrow batches with numpy (``mapInPandas``) and the
+partial sums are added in a small grouped aggregate.  A single JVM
+aggregate would do the same work, but its 50-odd sums over an inlined
+margin expression cost about a second of planning per iteration.  The small
+Newton system (or, for l1, the coordinate-descent solve of the penalised
+quadratic model, as in GLMNET) runs on the driver.  A backtracking line
+search evaluates all trial step sizes in a single further pass.
 Only O(p^2) numbers per iteration cross to the driver, whatever the row count.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -38,45 +43,70 @@ def _margin(xs: list[Column], w: np.ndarray) -> Column:
     return z
 
 
-def _logloss(z: Column, y: Column) -> Column:
-    # log(1 + exp(z)) - y z, computed without overflow
-    return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - y * z
-
-
 def _penalty(w: np.ndarray, penalty: str) -> float:
     return float(np.abs(w).sum()) if penalty == "l1" else 0.5 * float(w @ w)
 
 
-def _derivatives(data: DataFrame, xs: list[Column], y: Column, w: np.ndarray):
-    """Summed log-loss, its gradient and Hessian at ``w`` (bias last), in one aggregate.
+def _summed(data: DataFrame, features: list[str], label: str, size: int, partial) -> np.ndarray:
+    """Sum over all rows of a fixed-length vector that ``partial(X, y)`` gives per Arrow batch.
 
-    The margin, probability and curvature are projected once per row, so the
-    aggregate only sums products of columns.
+    Rows missing a feature or the label take no part; X carries a bias
+    column last.  Each partition adds up its batches into one vector; the
+    vectors of all partitions are then added position by position in a small
+    grouped sum, so nothing row-sized and nothing per-partition reaches the
+    driver.  The task code only uses numpy, pandas and its own closure, so
+    executors need nothing of this package installed.
     """
-    d = len(xs) + 1
-    z = _margin(xs, w)
-    base = data.select(*[x.alias(f"_x{j}") for j, x in enumerate(xs)], y.alias("_y"), z.alias("_z"))
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_z")))
-    rows = base.select("*", p.alias("_p"), _logloss(F.col("_z"), F.col("_y")).alias("_l"))
-    rows = rows.select("*", (F.col("_p") * (F.lit(1.0) - F.col("_p"))).alias("_s"), (F.col("_p") - F.col("_y")).alias("_r"))
-    feats = [F.col(f"_x{j}") for j in range(d - 1)] + [F.lit(1.0)]
-    aggs = [F.sum("_l").alias("loss")]
-    aggs += [F.sum(F.col("_r") * feats[j]).alias(f"g{j}") for j in range(d)]
-    aggs += [F.sum(F.col("_s") * feats[j] * feats[k]).alias(f"h{j}_{k}") for j in range(d) for k in range(j, d)]
-    r = rows.agg(*aggs).first()
-    g = np.array([r[f"g{j}"] or 0.0 for j in range(d)])
-    h = np.zeros((d, d))
-    for j in range(d):
-        for k in range(j, d):
-            h[j, k] = h[k, j] = r[f"h{j}_{k}"] or 0.0
-    return float(r["loss"] or 0.0), g, h
-
-
-def _losses_along(data: DataFrame, xs: list[Column], y: Column, w: np.ndarray, step: np.ndarray) -> list[float]:
-    """Summed log-loss at w + a * step for every trial step size a, in one aggregate."""
-    aggs = [F.sum(_logloss(_margin(xs, w + a * step), y)).alias(f"l{i}") for i, a in enumerate(STEP_SIZES)]
-    r = data.agg(*aggs).first()
-    return [float(r[f"l{i}"] or 0.0) for i in range(len(STEP_SIZES))]
+    n_features = len(features)
+
+    def per_partition(batches):
+        acc = np.zeros(size)
+        for pdf in batches:
+            cols = [pdf.iloc[:, j].to_numpy(dtype=float, na_value=np.nan) for j in range(n_features)]
+            X = np.column_stack(cols + [np.ones(len(pdf))])
+            y = pdf.iloc[:, n_features].to_numpy(dtype=float, na_value=np.nan)
+            keep = ~(np.isnan(X).any(axis=1) | np.isnan(y))
+            if keep.any():
+                acc += partial(X[keep], y[keep])
+        yield pd.DataFrame({"v": [acc.tolist()]})
+
+    parts = data.select(*features, label).mapInPandas(per_partition, "v array<double>")
+    sums = parts.select(F.posexplode("v")).groupBy("pos").agg(F.sum("col").alias("s")).collect()
+    out = np.zeros(size)
+    for r in sums:
+        out[r["pos"]] = r["s"]
+    return out
+
+
+def _derivatives(data: DataFrame, features: list[str], label: str, w: np.ndarray):
+    """Summed log-loss, its gradient and Hessian at ``w`` (bias last), in one pass."""
+    d = len(features) + 1
+
+    def partial(X, y):
+        z = X @ w
+        p = 1.0 / (1.0 + np.exp(-z))
+        # log(1 + exp(z)) - y z, computed without overflow
+        loss = np.sum(np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z))) - y * z)
+        hess = (X * (p * (1.0 - p))[:, None]).T @ X
+        return np.concatenate([[loss], X.T @ (p - y), hess.ravel()])
+
+    v = _summed(data, features, label, 1 + d + d * d, partial)
+    return float(v[0]), v[1:1 + d], v[1 + d:].reshape(d, d)
+
+
+def _losses_along(data: DataFrame, features: list[str], label: str, w: np.ndarray, step: np.ndarray) -> list[float]:
+    """Summed log-loss at w + a * step for every trial step size a, in one pass."""
+    sizes = list(STEP_SIZES)
+
+    def partial(X, y):
+        z0, dz = X @ w, X @ step
+        out = []
+        for a in sizes:
+            z = z0 + a * dz
+            out.append(np.sum(np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z))) - y * z))
+        return np.array(out)
+
+    return [float(v) for v in _summed(data, features, label, len(sizes), partial)]
 
 
 def _l1_direction(g: np.ndarray, h: np.ndarray, w: np.ndarray, sweeps: int = 500) -> np.ndarray:
@@ -123,22 +153,20 @@ def fit_penalized_logistic(data: DataFrame, features: list[str], label: str, C:
     """
     if penalty not in ("l1", "l2"):
         raise ValueError(f"penalty must be l1 or l2, not {penalty!r}")
-    xs = [F.col(c).cast("double") for c in features]
-    y = F.col(label).cast("double")
     w = np.zeros(len(features) + 1)
-    loss, g, h = _derivatives(data, xs, y, w)
+    loss, g, h = _derivatives(data, features, label, w)
     for _ in range(max_iter):
         obj = C * loss + _penalty(w, penalty)
         step, slope = _direction(g, h, w, C, penalty)
         if np.max(np.abs(step)) < tol:
             break
         full = w + step
-        f_loss, f_g, f_h = _derivatives(data, xs, y, full)
+        f_loss, f_g, f_h = _derivatives(data, features, label, full)
         f_obj = C * f_loss + _penalty(full, penalty)
         if f_obj <= obj + 1e-4 * min(slope, 0.0):
             w, loss, g, h, new_obj = full, f_loss, f_g, f_h, f_obj
         else:
-            losses = _losses_along(data, xs, y, w, step)
+            losses = _losses_along(data, features, label, w, step)
             chosen = None
             for a, trial_loss in zip(STEP_SIZES[1:], losses[1:]):
                 trial = C * trial_loss + _penalty(w + a * step, penalty)
@@ -148,7 +176,7 @@ def fit_penalized_logistic(data: DataFrame, features: list[str], label: str, C:
             if chosen is None:
                 break
             w = w + chosen * step
-            loss, g, h = _derivatives(data, xs, y, w)
+            loss, g, h = _derivatives(data, features, label, w)
             new_obj = C * loss + _penalty(w, penalty)
         if obj - new_obj <= tol * max(1.0, abs(obj)):
             break
