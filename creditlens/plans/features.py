@@ -100,7 +100,9 @@ def run_prepare_features(spark: SparkSession, data_dir: str, threshold: float =
     quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
     quarantined = spark.read.parquet(f"{base}/quarantine").count()
 
-    rows = table.select(*cust.FEATURE_ROW_COLUMNS, TARGET)
+    # one row per customer, written once so the ledger is scanned once for the cleaning passes below
+    table.select(*cust.FEATURE_ROW_COLUMNS, TARGET).write.mode("overwrite").parquet(f"{base}/feature_rows")
+    rows = spark.read.parquet(f"{base}/feature_rows")
     pruned = cleaning.drop_sparse_rows(rows.drop(TARGET), threshold, share_col=None)
     pruned = pruned.join(rows.select(KEY, TARGET), KEY)
     report = cleaning.sparse_column_report(pruned.drop(TARGET), threshold).collect()
