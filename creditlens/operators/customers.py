@@ -105,7 +105,12 @@ FEATURE_ROW_COLUMNS = (
 
 def customer_feature_table(txns: DataFrame) -> DataFrame:
     """All ledger columns of each customer's kept row, its aggregates and calendar parts."""
-    feats = with_calendar_parts(customer_features(txns))
+    return feature_table_from_kept_rows(customer_features(txns))
+
+
+def feature_table_from_kept_rows(kept: DataFrame) -> DataFrame:
+    """Calendar parts and cleaned amount over rows already reduced by ``customer_features``."""
+    feats = with_calendar_parts(kept)
     return feats.withColumn(AMOUNT, nan_to_null(F.col(AMOUNT)))
 
 

@@ -13,6 +13,8 @@ Steps (all fitted values come from the rows being prepared):
   6. standardize every column with the population standard deviation.
 
 Outputs written under the session's shared folder:
+  features/kept_rows    each customer's kept ledger row with its aggregates (the one ledger scan)
+  features/feature_rows the kept rows with calendar parts and target, before cleaning
   features/quarantine   customers whose kept time text does not parse (kept, calendar parts NULL)
   features/rows         the pruned customer rows every fit reads
   features/matrix_csv   the model matrix as a headered CSV folder
@@ -90,17 +92,20 @@ def run_prepare_features(spark: SparkSession, data_dir: str, threshold: float =
                          impute_strategy: str = "median") -> PreparedFeatures:
     """Run the feature job and write its outputs; returns the matrix read back."""
     base = run_path(spark, data_dir, "features")
-    table = cust.customer_feature_table(read_table(spark, data_dir, "txns")).where(F.col(KEY).isNotNull())
+    # each customer's kept ledger row with its aggregates, written once: the ledger is scanned a single time
+    cust.customer_features(read_table(spark, data_dir, "txns")).where(F.col(KEY).isNotNull()) \
+        .write.mode("overwrite").parquet(f"{base}/kept_rows")
+    raw_first = spark.read.parquet(f"{base}/kept_rows")
+    table = cust.feature_table_from_kept_rows(raw_first)
 
     # kept rows whose time text is non-empty but does not parse: recorded, not dropped
-    raw_first = cust.customer_features(read_table(spark, data_dir, "txns")).where(F.col(KEY).isNotNull())
     quarantine = raw_first.where(parse_time(F.col("transaction_datetime"))["parse_ok"] == F.lit(False)).select(
         KEY, "txn_id", "ingested_at", "transaction_datetime"
     )
     quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
     quarantined = spark.read.parquet(f"{base}/quarantine").count()
 
-    # one row per customer, written once so the ledger is scanned once for the cleaning passes below
+    # one row per customer with calendar parts, written once so the cleaning passes below reuse it
     table.select(*cust.FEATURE_ROW_COLUMNS, TARGET).write.mode("overwrite").parquet(f"{base}/feature_rows")
     rows = spark.read.parquet(f"{base}/feature_rows")
     pruned = cleaning.drop_sparse_rows(rows.drop(TARGET), threshold, share_col=None)
