@@ -150,4 +150,4 @@ def _proximal(z: np.ndarray, n: np.ndarray, alpha: float, beta: float, l1: float
 
 
 def _sigmoid(x: float) -> float:
-    return float(1 / (1 + np.exp(-max(min(x, 500.0), -500.0))))
+    return float(1 / (1 + np.exp(-x))) if x > -500 else 0.0
