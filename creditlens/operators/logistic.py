@@ -23,6 +23,8 @@ Only O(p^2) numbers per iteration cross to the driver, whatever the row count.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
 from pyspark import keyword_only
@@ -84,7 +86,7 @@ def _derivatives(data: DataFrame, features: list[str], label: str, w: np.ndarray
 
     def partial(X, y):
         z = X @ w
-        p = 1.0 / (1.0 + np.exp(-z))
+        p = 0.5 * (1.0 + np.tanh(0.5 * z))
         # log(1 + exp(z)) - y z, computed without overflow
         loss = np.sum(np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z))) - y * z)
         hess = (X * (p * (1.0 - p))[:, None]).T @ X
@@ -180,6 +182,8 @@ def fit_penalized_logistic(data: DataFrame, features: list[str], label: str, C:
             new_obj = C * loss + _penalty(w, penalty)
         if obj - new_obj <= tol * max(1.0, abs(obj)):
             break
+    else:
+        warnings.warn(f"weights still moved after {max_iter} Newton steps (C = {C}, {penalty})", stacklevel=2)
     return w
 
 

@@ -54,10 +54,11 @@ FAMILY_ORDER = {"logreg": 0, "rf": 1}
 
 
 def champion_family(aucs: dict[str, float | None]) -> str:
-    """The family with the highest non-null AUC; on equal AUC the earlier family (logreg) wins."""
-    scored = [(f, a) for f, a in aucs.items() if a is not None]
-    if not scored:
-        raise ValueError("no model family has a test AUC")
+    """The family with the highest AUC; on equal AUC the earlier family (logreg) wins.
+
+    A test split without one of the classes gives no AUC; a family without one ranks last.
+    """
+    scored = [(f, -1.0 if a is None else a) for f, a in aucs.items()]
     return min(scored, key=lambda fa: (-fa[1], FAMILY_ORDER.get(fa[0], len(FAMILY_ORDER)), fa[0]))[0]
 
 

@@ -6,8 +6,8 @@ or a string holding a decimal number (white space around it allowed).  Other
 keys are ignored; key order and layout do not matter; a repeated key takes
 its last value.
 
-Parsing is JVM-side: ``json_object_keys`` tells whether the body is an
-object at all, and ``from_json`` with every feature declared as text keeps
+Parsing is JVM-side: the body is read as the only element of an array, which
+fails on anything after the object, and ``from_json`` with every feature declared as text keeps
 the raw token of each value (a number keeps its digits, a string its
 content), which one pattern then checks before the cast to double.
 """
@@ -32,8 +32,12 @@ def _field_ok(raw: Column) -> Column:
 
 def validated(df: DataFrame, body: str = "body") -> DataFrame:
     """``df`` plus ``valid``, ``errors`` and the eight features as doubles (NULL unless valid)."""
-    is_object = F.json_object_keys(F.col(body)).isNotNull()
-    parsed = F.from_json(F.col(body), BODY_SCHEMA, {"mode": "PERMISSIVE"})
+    listed = F.from_json(
+        F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<{BODY_SCHEMA}>",
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"},
+    )
+    is_object = F.col(body).rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull()
+    parsed = F.get(listed, F.lit(0))
     raw = {f: parsed.getField(f) for f in REQUEST_FEATURES}
     failing = F.array_compact(F.array(*[F.when(~_field_ok(raw[f]), F.lit(f)) for f in REQUEST_FEATURES]))
     errors = F.when(~F.coalesce(is_object, F.lit(False)), F.lit("body")).otherwise(

@@ -113,18 +113,17 @@ def risk_score(r: str, f: str, m: str):
     return F.col(r) - F.col(f) - F.col(m)
 
 
-def _layout_independent(points: DataFrame, n_points: int) -> DataFrame:
+def _layout_independent(points: DataFrame, partitions: int) -> DataFrame:
     """Fixed partition count and in-partition order, so k-means sees the same layout every run.
 
     MLlib's k-means|| initialisation samples per partition; pinning the layout
     to a function of the key alone makes the fitted clustering repeatable.
     """
-    n_parts = max(1, min(512, n_points // 200_000 + 1))
-    return points.repartition(n_parts, KEY).sortWithinPartitions(KEY)
+    return points.repartition(partitions, KEY).sortWithinPartitions(KEY)
 
 
 def kmeans_clusters(
-    z: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 300, lloyd_checks: int = 20
+    z: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 300, partitions: int = 16
 ) -> DataFrame:
     """Assign each standardized customer to one of ``k`` clusters, numbered by descending risk.
 
@@ -132,18 +131,20 @@ def kmeans_clusters(
     the assignment is checked with plain DataFrame Lloyd steps: centres are
     recomputed as member means and points re-assigned until nothing changes,
     so the result is a stable partition (own centre nearest, centre = mean).
+    It fails when that takes more than ``max_iter`` steps or a cluster is empty.
+    ``partitions`` fixes the layout the fit sees; raise it for very many customers.
     """
     n = z.count()
     if n < k:
         raise ValueError(f"{n} customers cannot form {k} clusters")
-    points = _layout_independent(z, n)
+    points = _layout_independent(z, partitions)
     assembled = VectorAssembler(inputCols=list(Z_RFM), outputCol="_v").transform(points)
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||", featuresCol="_v",
         predictionCol="_c",
     ).fit(assembled)
     assigned = model.transform(assembled).select(KEY, *Z_RFM, F.col("_c").cast("int").alias("_c"))
-    assigned = _stabilise(assigned, lloyd_checks)
+    assigned = _stabilise(assigned, k, max_iter)
     return _renumber_by_risk(assigned)
 
 
@@ -151,13 +152,13 @@ def _centres(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("_c").agg(*[F.avg(c).alias("c_" + c) for c in Z_RFM])
 
 
-def _stabilise(assigned: DataFrame, max_steps: int) -> DataFrame:
+def _stabilise(assigned: DataFrame, k: int, max_steps: int) -> DataFrame:
     ensure_checkpoint_dir(assigned.sparkSession)
     current = assigned.checkpoint(eager=True)
     for _ in range(max_steps):
         centres = _centres(current).collect()
-        if not centres:
-            break
+        if len(centres) < k:
+            raise ValueError(f"only {len(centres)} of {k} clusters have members")
         dist = {}
         for row in centres:
             dist[row["_c"]] = sum(
@@ -179,9 +180,9 @@ def _stabilise(assigned: DataFrame, max_steps: int) -> DataFrame:
         )
         changed = moved.where(F.col("_n") != F.col("_c")).count()
         if changed == 0:
-            break
+            return current
         current = moved.select(KEY, *Z_RFM, F.col("_n").cast("int").alias("_c")).checkpoint(eager=True)
-    return current
+    raise RuntimeError(f"customers still changed clusters after {max_steps} steps")
 
 
 def _renumber_by_risk(assigned: DataFrame) -> DataFrame:

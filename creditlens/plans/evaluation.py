@@ -42,9 +42,9 @@ def append_to_history(spark: SparkSession, board: DataFrame, path: str) -> DataF
     The history is partitioned by run_id and written with dynamic partition
     overwrite, so only the partitions of the runs being written change.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    board.write.mode("overwrite").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path)
+    board.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+    # the type of a partition folder's name is guessed on read
+    return spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast(board.schema["run_id"].dataType))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

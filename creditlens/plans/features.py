@@ -36,7 +36,7 @@ from creditlens.operators.scale import column_statistics
 from creditlens.plans import labels
 from creditlens.sources.csv_sink import write_csv
 from creditlens.sources.tables import read_table
-from creditlens.workspace import run_path
+from creditlens.workspace import output_path, run_path
 
 KEY = "customer_id"
 TARGET = "target"
@@ -169,7 +169,7 @@ def run_prepare_features(spark: SparkSession, data_dir: str, threshold: float =
     matrix.write.mode("overwrite").parquet(f"{base}/matrix")
     matrix = spark.read.parquet(f"{base}/matrix")
     wide = matrix.select(KEY, "label", *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
-    write_csv(wide, f"{base}/matrix_csv", KEY)
+    write_csv(wide, output_path(spark, data_dir, "features", "matrix_csv"), KEY)
     return PreparedFeatures(matrix, names, quarantined)
 
 

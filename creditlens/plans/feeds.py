@@ -9,7 +9,7 @@ from creditlens.operators import customers as cust
 from creditlens.sources.csv_sink import read_csv, write_csv
 from creditlens.sources.feed_csv import parse_feed
 from creditlens.sources.tables import read_table
-from creditlens.workspace import run_path
+from creditlens.workspace import output_path, run_path, settled
 
 FEATURE_ROWS_SCHEMA = (
     "customer_id bigint, txn_id bigint, transaction_datetime timestamp_ntz, transaction_amount double, "
@@ -49,14 +49,14 @@ def feed_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = cust.customer_features(rows, order_by=("file_name", "line_no"))
     feats = cust.with_calendar_parts(feats)
     out = feats.select(*[c.split(" ")[0] for c in FEED_FEATURES_SCHEMA.split(", ")])
-    path = run_path(spark, data_dir, "feeds", "customer_features_csv")
+    path = output_path(spark, data_dir, "feeds", "customer_features_csv")
     write_csv(out, path, "customer_id")
-    return read_csv(spark, path, FEED_FEATURES_SCHEMA)
+    return settled(read_csv(spark, path, FEED_FEATURES_SCHEMA))
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer feature rows as headered CSV (replacing the folder) and read them back."""
     rows = cust.customer_feature_rows(read_table(spark, data_dir, "txns"))
-    path = run_path(spark, data_dir, "sink", "customer_feature_rows_csv")
+    path = output_path(spark, data_dir, "sink", "customer_feature_rows_csv")
     write_csv(rows, path, "customer_id")
-    return read_csv(spark, path, FEATURE_ROWS_SCHEMA)
+    return settled(read_csv(spark, path, FEATURE_ROWS_SCHEMA))

@@ -40,7 +40,10 @@ def _strict_rfm(spark: SparkSession, data_dir: str, snapshot: dt.datetime | None
 
 def rfm_metrics(spark: SparkSession, data_dir: str, snapshot: dt.datetime | None = None) -> DataFrame:
     """Recency, frequency and monetary value of every transacting customer (strict time parsing)."""
-    metrics, _ = _strict_rfm(spark, data_dir, snapshot)
+    metrics, bad = _strict_rfm(spark, data_dir, snapshot)
+    qpath = run_path(spark, data_dir, "labels", "quarantine")
+    bad.write.parquet(qpath)
+    bad.agg(F.count("*").alias("n_quarantined")).write.parquet(f"{qpath}-count")
     return metrics
 
 

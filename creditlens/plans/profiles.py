@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.functions.nulls import nan_to_null
 from creditlens.operators import cleaning, encode, impute
 from creditlens.operators.scale import standardize
 from creditlens.sources.tables import read_table
@@ -112,7 +113,7 @@ def column_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = [c for c in profiles.columns if c not in NUMERIC + CATEGORICAL + [KEY]]
     return profiles.select(
         KEY,
-        *[F.coalesce(F.col(c).cast("double"), F.lit(fills[c])).alias(c) for c in NUMERIC if fills[c] is not None],
+        *[F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(fills[c])).alias(c) for c in NUMERIC if fills[c] is not None],
         *[encode.onehot_column(F.col(c), dicts[c]).alias(f"{c}_onehot") for c in CATEGORICAL],
         *rest,
     )

@@ -21,7 +21,7 @@ from creditlens.operators.requests import REQUEST_FEATURES, validated
 from creditlens.operators.training import score
 from creditlens.plans.training import champion_model
 from creditlens.sources.tables import read_table
-from creditlens.workspace import run_path, output_path
+from creditlens.workspace import output_path, run_path, settled
 
 KEY = "customer_id"
 REQUEST_COLUMNS = ["request_id", "received_at", "valid", "errors", *REQUEST_FEATURES]
@@ -61,9 +61,9 @@ def customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         KEY, F.coalesce(F.col("_active"), F.lit(False)).alias("has_activity"), *cust.SCORING_FEATURES
     )
     out = score(model, rows, [KEY, "has_activity"])
-    path = run_path(spark, data_dir, "scoring", "customer_scores")
+    path = output_path(spark, data_dir, "scoring", "customer_scores")
     out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return settled(spark.read.parquet(path))
 
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +72,5 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model = champion_model(spark, data_dir)
     source = f"{data_dir.rstrip('/')}/score_requests.parquet"
-    scores, _ = run_stream_scoring(spark, model, source, output_path(spark, data_dir, "stream"))
+    scores, _ = run_stream_scoring(spark, model, source, output_path(spark, data_dir, "stream", model.uid))
     return spark.read.parquet(scores)

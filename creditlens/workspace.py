@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
@@ -54,6 +54,12 @@ def output_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "creditlens", tag, *parts])
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` with its rows kept in the shared folder, so it survives the next run replacing its source."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A fresh folder for one run's output under ``output_path``.
 
