@@ -43,6 +43,7 @@ def filter_by_id(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
     The ids are counted first: while they are few, the texts stay where they are.  A null id is
     never in ``ids``.
     """
-    ids = saved(ids.select(F.col(ids.columns[0]).alias("doc_id")).distinct(), "ids")
+    ids = saved(ids.select(F.col(ids.columns[0]).alias("listed")).distinct(), "ids")
     few = ids.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi" if keep else "left_anti")
+    same = F.col("of.doc_id") == F.col("by.listed")
+    return docs.alias("of").join((F.broadcast(ids) if few else ids).alias("by"), same, "left_semi" if keep else "left_anti")

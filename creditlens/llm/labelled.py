@@ -28,6 +28,5 @@ def labelled_sample(
         .withColumn("turn", F.xxhash64("labelled"))
         .orderBy("turn").limit(max_rows)
     )
-    return docs.join(F.broadcast(ids), F.col("doc_id") == F.col("labelled")).select(
-        "turn", F.col("text").alias("text"), "label"
-    )
+    texts = docs.select("doc_id", "text")
+    return texts.join(F.broadcast(ids), F.col("doc_id") == F.col("labelled")).select("turn", "text", "label")

@@ -93,7 +93,7 @@ def mix(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entropy: float
     draws = saved(draws, "draws")
     # the block in which a budget ends is cut between documents
     inside = Window.partitionBy("of", "block", "epoch").orderBy("within").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    cuts = sizes.join(F.broadcast(draws.where("left IS NOT NULL").select("of", "block", "epoch", "left")), ["of", "block"]).withColumn(
+    cuts = sizes.join(draws.where("left IS NOT NULL").select("of", "block", "epoch", "left"), ["of", "block"]).withColumn(
         "read", F.sum("n").over(inside)
     ).where("read <= left").groupBy("of", "block", "epoch").agg(F.max("within").alias("cut"))
     draws = saved(draws.join(cuts, ["of", "block", "epoch"], "left").select(
@@ -102,8 +102,9 @@ def mix(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entropy: float
     ), "cut-draws")
     if draws.count() <= BROADCAST_DRAWS:
         draws = F.broadcast(draws)
-    read = (key == F.col("drawn_of")) & (block == F.col("drawn_block")) & (within <= F.col("cut"))
-    return docs.join(draws, read).withColumn("n_tokens", word_count(F.col("text"))).drop("drawn_of", "drawn_block", "cut")
+    read = (key == F.col("draw.drawn_of")) & (block == F.col("draw.drawn_block")) & (within <= F.col("draw.cut"))
+    return docs.alias("doc").join(draws.alias("draw"), read).select(
+        "doc.*", "draw.epoch", "draw.place", word_count(F.col("doc.text")).alias("n_tokens"))
 
 
 def corpus_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
