@@ -21,8 +21,8 @@ MAX_LABELLED_ROWS = 15_000
 #: A document with at least this score counts as toxic.
 THRESHOLD = 0.3
 KNOWN_WORDS = 500_000
-#: Bytes of a word that stand for its inflected forms.
-STEM = 4
+#: First bytes of a word that stand for its inflected forms, short and long ones.
+STEMS = (4, 6, 8)
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class _WordHashes(dict):
 def ngram_features(text: str | None, words: dict) -> np.ndarray:
     """Sorted distinct coordinates of a text's words, word pairs, and pairs with one word skipped.
 
-    Words are runs of letters, A-Z lower-cased.  Each also counts by its first ``STEM`` bytes, so
+    Words are runs of letters, A-Z lower-cased.  Each also counts by its first ``STEMS`` bytes, so
     that rare inflected forms share a weight.  A null or wordless text has no features.
     """
     letters = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
@@ -55,7 +55,7 @@ def ngram_features(text: str | None, words: dict) -> np.ndarray:
     one = np.fromiter(map(words.__getitem__, found), np.uint64, len(found))
     pair = one[:-1] * np.uint64(0xD6E8FEB86659FD93) + one[1:]
     skip = one[:-2] * np.uint64(0xC2B2AE3D27D4EB4F) + one[2:]
-    stems = {b"~" + word[:STEM] for word in found}
+    stems = {b"~" + word[:n] for word in set(found) for n in STEMS if len(word) >= n or n == STEMS[0]}
     stem = np.fromiter(map(words.__getitem__, stems), np.uint64, len(stems))
     mixed = np.concatenate((one, pair, skip, stem)) * np.uint64(0xFF51AFD7ED558CCD)
     return np.unique((mixed >> np.uint64(64 - HASH_BITS)).astype(np.int32))
