@@ -79,6 +79,29 @@ def customer_features(
     )
 
 
+def first_deliveries(txns: DataFrame) -> DataFrame:
+    """Each transaction once, as first delivered, with ``n_deliveries``, the number of its ledger rows."""
+    first = F.min_by(F.struct(*txns.columns), "ingested_at")
+    return txns.groupBy("txn_id").agg(first.alias("row"), F.count("*").alias("n_deliveries")).select("row.*", "n_deliveries")
+
+
+def cleaned(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows) of a ledger without repeats.
+
+    A row is quarantined when its time text is not empty and does not parse.  ``event_time``
+    replaces the text, NaN amounts become NULL, and product categories lose case, outer white
+    space and empty text.
+    """
+    time = parse_time(F.col(TIME_TEXT))
+    bad = time["parse_ok"].eqNullSafe(F.lit(False))
+    category = F.regexp_replace(F.lower("product_category"), r"^\s+|\s+$", "")
+    clean = txns.where(~bad).withColumns({
+        AMOUNT: nan_to_null(AMOUNT), "value": nan_to_null("value"), "product_category": F.when(category != "", category),
+        TIME_TEXT: time["utc_time"],
+    }).withColumnRenamed(TIME_TEXT, "event_time")
+    return clean, txns.where(bad)
+
+
 def with_calendar_parts(df: DataFrame, time_text: str = TIME_TEXT) -> DataFrame:
     """Replace the time text by its lenient wall time and add hour, day, month and year.
 
@@ -114,9 +137,13 @@ def feature_table_from_kept_rows(kept: DataFrame) -> DataFrame:
     return feats.withColumn(AMOUNT, nan_to_null(F.col(AMOUNT)))
 
 
+#: Ledger columns behind the feature rows; the kept row is one value to the optimizer, so others must go before.
+SOURCE_COLUMNS = ("customer_id", "txn_id", "ingested_at", "transaction_amount", "transaction_datetime", "product_category", "memo")
+
+
 def customer_feature_rows(txns: DataFrame) -> DataFrame:
     """Model-input rows before cleaning: customer features plus calendar parts of the kept row."""
-    return customer_feature_table(txns).select(*FEATURE_ROW_COLUMNS)
+    return customer_feature_table(txns.select(*SOURCE_COLUMNS)).select(*FEATURE_ROW_COLUMNS)
 
 
 SCORING_FEATURES = (
@@ -139,3 +166,8 @@ def scoring_features(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(KEY).isNotNull()).select(
         KEY, *[F.col(c).cast("double").alias(c) for c in SCORING_FEATURES]
     )
+
+
+def scoring_rows(txns: DataFrame) -> DataFrame:
+    """``scoring_features`` straight from the ledger, reading only the columns behind them."""
+    return scoring_features(customer_feature_table(txns.select(*SOURCE_COLUMNS[:5])))

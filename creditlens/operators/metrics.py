@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from creditlens.operators.ranks import running_totals
 
 
 def classification_metrics(df: DataFrame, keys: list[str], label: str = "label", predicted: str = "predicted") -> DataFrame:
@@ -39,9 +40,7 @@ def roc_auc(df: DataFrame, keys: list[str], label: str = "label", score: str = "
         F.count_if(F.col(label) == 1).alias("_pos"),
         F.count_if(F.col(label) == 0).alias("_neg"),
     )
-    w = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    with_below = by_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
-    agg = with_below.groupBy(*keys).agg(
+    agg = running_totals(by_score, keys, ["_s"], "_neg", "_neg_below").groupBy(*keys).agg(
         F.sum("_pos").alias("n_pos"),
         F.sum("_neg").alias("n_neg"),
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_wins"),
@@ -50,6 +49,21 @@ def roc_auc(df: DataFrame, keys: list[str], label: str = "label", score: str = "
     return agg.select(*keys, F.col("n_pos").cast("long"), F.col("n_neg").cast("long"), auc.alias("roc_auc"))
 
 
+def calibration(df: DataFrame, keys: list[str], label: str = "label", score: str = "risk_score", parts: int = 10) -> DataFrame:
+    """Mean score and observed rate of class 1 in each score decile of each group.
+
+    A decile is 1 plus the whole part of ``parts`` x the share of rows with a lower score, so
+    equal scores stay together.  NaN scores take no part; deciles without rows are absent.
+    """
+    scores = df.where(~F.isnan(score)).groupBy(*keys, F.col(score).alias("_s")).agg(
+        F.count("*").alias("_n"), F.count_if(F.col(label) == 1).alias("_pos"))
+    totals = scores.groupBy(*keys).agg(F.sum("_n").alias("_all"))
+    decile = F.floor(parts * F.col("_below") / F.col("_all")).cast("int") + 1
+    return running_totals(scores, keys, ["_s"], "_n", "_below").join(totals, keys).groupBy(*keys, decile.alias("decile")).agg(
+        F.sum("_n").alias("n_scores"), (F.sum(F.col("_s") * F.col("_n")) / F.sum("_n")).alias("mean_score"),
+        (F.sum("_pos") / F.sum("_n")).alias("high_risk_rate"))
+
+
 FAMILY_ORDER = {"logreg": 0, "rf": 1}
 
 

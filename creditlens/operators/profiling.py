@@ -8,13 +8,15 @@ code on every row) never gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from creditlens.functions.nulls import is_missing, nan_to_null
+from creditlens.operators.ranks import exact_quantiles
 
 N_BINS = 30
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def _num(c: str) -> Column:
@@ -55,26 +57,24 @@ def overview(df: DataFrame) -> DataFrame:
     )
 
 
-def _quantile_exprs(c: str, relative_error: float) -> list[Column]:
-    v = _num(c)
-    if relative_error > 0:
-        acc = max(1, int(round(1.0 / relative_error)))
-        qs = F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), acc)
-        return [qs[0].cast("double").alias(f"{c}__q25"), qs[1].cast("double").alias(f"{c}__q50"),
-                qs[2].cast("double").alias(f"{c}__q75")]
-    qs = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return [qs[0].alias(f"{c}__q25"), qs[1].alias(f"{c}__q50"), qs[2].alias(f"{c}__q75")]
+def quartiles(df: DataFrame, cols: list[str], relative_error: float = 0.0) -> dict[str, list[float | None]]:
+    """The three quartiles of each column: exact, or approximate in one pass when ``relative_error`` > 0."""
+    if relative_error <= 0:
+        return exact_quantiles(df, cols, QUARTILES)
+    accuracy = max(1, int(round(1.0 / relative_error)))
+    row = df.agg(*[F.percentile_approx(_num(c), QUARTILES, accuracy).alias(c) for c in cols]).first()
+    return {c: row[c] or [None] * 3 for c in cols}
 
 
 def numeric_summary(df: DataFrame, cols: list[str], relative_error: float = 0.0) -> DataFrame:
     """count, mean, sample std, min, quartiles (exact or approximate) and max per column."""
-    aggs = []
+    aggs, found = [], quartiles(df, cols, relative_error)
     for c in cols:
         v = _num(c)
         aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
                  F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
                  F.max(v).alias(f"{c}__max")]
-        aggs += _quantile_exprs(c, relative_error)
+        aggs += [F.lit(q).cast("double").alias(f"{c}__{k}") for k, q in zip(("q25", "q50", "q75"), found[c])]
     wide = df.agg(*aggs)
     names = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
     return _stack(wide, cols, {n: n for n in names})
@@ -159,10 +159,10 @@ def box_stats(df: DataFrame, cols: list[str], relative_error: float = 0.0) -> Da
     Pass one computes the quartiles; pass two applies the fences as literals
     to find whiskers and count outliers exactly.
     """
-    q = df.agg(*[e for c in cols for e in _quantile_exprs(c, relative_error)]).first()
+    found = quartiles(df, cols, relative_error)
     fences = {}
     for c in cols:
-        q1, med, q3 = q[f"{c}__q25"], q[f"{c}__q50"], q[f"{c}__q75"]
+        q1, med, q3 = found[c]
         if q1 is None:
             fences[c] = (None, None, None, None, None, None)
             continue
@@ -310,7 +310,3 @@ def preview(df: DataFrame, order_by: list[str], cols: list[str], n: int = 5) ->
     w = Window.orderBy(*[F.col(f"_o{i}") for i in range(len(order_by))])
     # at most n rows reach this window
     return head.select(F.row_number().over(w).cast("int").alias("ordinal"), *cols)
-
-
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.nulls import nan_to_null
+from creditlens.operators.ranks import exact_quantiles
 
 
 def column_statistics(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -173,6 +174,6 @@ def median_values(df: DataFrame, cols: list[str], relative_error: float = 0.0) -
             F.percentile_approx(nan_to_null(F.col(c).cast("double")), F.lit(0.5), acc).alias(c) for c in cols
         ]
     else:
-        aggs = [F.median(nan_to_null(F.col(c).cast("double"))).alias(c) for c in cols]
+        return {c: q[0] for c, q in exact_quantiles(df, cols, [0.5]).items()}
     row = df.agg(*aggs).first()
     return {c: (None if row[c] is None else float(row[c])) for c in cols}

@@ -171,6 +171,7 @@ def grid_search(train: DataFrame, features: list[str], label: str, key: str,
                 candidates: list[Candidate] | None = None, fold_col: str = "fold", parallelism: int = 8) -> DataFrame:
     """Mean 3-fold cross-validated exact AUC per candidate, with in-family rank and best flag.
 
+    Fill values and scaling, the first stage of every candidate, are fitted once per fold.
     Fits run concurrently from driver threads; every (candidate, fold)
     prediction set is scored by one exact-AUC aggregate.
     """
@@ -178,10 +179,17 @@ def grid_search(train: DataFrame, features: list[str], label: str, key: str,
     folds = sorted(r[0] for r in train.select(fold_col).distinct().collect())
     jobs = [(i, cand, f) for i, cand in enumerate(candidates) for f in folds]
 
+    def scaled(f):
+        rows = train.where(F.col(fold_col) != f)
+        scaler = MedianStandardScaler(inputCols=list(features)).fit(rows)
+        return scaler.transform(rows), scaler.transform(train.where(F.col(fold_col) == f))
+
+    prepared = {f: scaled(f) for f in folds}
+
     def run(job):
         i, cand, f = job
-        model = cand.pipeline(features, label).fit(train.where(F.col(fold_col) != f))
-        held = train.where(F.col(fold_col) == f)
+        rows, held = prepared[f]
+        model = Pipeline(stages=cand.pipeline(features, label).getStages()[1:]).fit(rows)
         return score(model, held, [key, label]).select(
             F.lit(i).alias("_cand"), F.lit(f).alias("_fold"), F.col(label).alias("label"), "risk_score"
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import metrics as M
 from creditlens.sources.tables import read_table
-from creditlens.workspace import output_path, path_exists
+from creditlens.workspace import output_path
 
 KEYS = ["run_id", "family"]
 
@@ -62,8 +62,9 @@ def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.pick_champion(leaderboard(_scores(spark, data_dir)), ["run_id"])
 
 
-def history_exists(spark: SparkSession, data_dir: str) -> bool:
-    return path_exists(spark, output_path(spark, data_dir, "leaderboard", "history"))
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Can scores be read as probabilities?  Mean score against observed high-risk rate by decile."""
+    return M.calibration(_scores(spark, data_dir), KEYS)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -97,6 +98,14 @@ SELECT p.run_id, p.family, p.params, m.n_test, m.accuracy, m.precision, m.recall
 FROM p JOIN ({CLASSIFICATION_METRICS_SQL}) m USING (run_id, family) JOIN ({ROC_AUC_SQL}) a USING (run_id, family)
 """
 
+SCORE_CALIBRATION_SQL = """
+WITH s AS (SELECT *, rank() OVER g - 1 AS below, count(*) OVER (PARTITION BY run_id, family) AS n
+           FROM holdout_scores WHERE NOT isnan(risk_score) WINDOW g AS (PARTITION BY run_id, family ORDER BY risk_score))
+SELECT run_id, family, (1 + (10 * below) // n)::INT AS decile, count(*) AS n_scores, avg(risk_score) AS mean_score,
+  avg(label) AS high_risk_rate
+FROM s GROUP BY ALL
+"""
+
 SELECT_CHAMPION_SQL = f"""
 WITH b AS ({MODEL_LEADERBOARD_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY roc_auc DESC,

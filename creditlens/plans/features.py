@@ -13,12 +13,9 @@ Steps (all fitted values come from the rows being prepared):
   6. standardize every column with the population standard deviation.
 
 Outputs written under the session's shared folder:
-  features/kept_rows    each customer's kept ledger row with its aggregates (the one ledger scan)
-  features/feature_rows the kept rows with calendar parts and target, before cleaning
   features/quarantine   customers whose kept time text does not parse (kept, calendar parts NULL)
-  features/rows         the pruned customer rows every fit reads
-  features/matrix_csv   the model matrix as a headered CSV folder
-  features/fitted/*     fill values, category dictionaries, WoE bins, scaling statistics
+  features/pipeline     the fitted pipeline (replaced each run)
+  features/matrix_csv   the model matrix as a headered CSV folder (replaced each run)
   features/labelled     the matrix joined to the proxy label, one row per profiled customer
 """
 
@@ -30,32 +27,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.times import parse_time
-from creditlens.operators import cleaning, encode, impute, woe
 from creditlens.operators import customers as cust
-from creditlens.operators.scale import column_statistics
+from creditlens.operators import woe
+from creditlens.operators.feature_pipeline import FeatureOptions, FeaturePipeline, pruned
 from creditlens.plans import labels
 from creditlens.sources.csv_sink import write_csv
-from creditlens.sources.tables import read_table
-from creditlens.workspace import output_path, run_path
+from creditlens.sources.tables import ingested_before, read_table
+from creditlens.workspace import output_path, run_path, stored
 
 KEY = "customer_id"
 TARGET = "target"
 WOE_FEATURES = ["total_amount", "avg_amount", "transaction_count", "std_amount", "transaction_hour",
                 "product_category"]
-PREPARE_THRESHOLD = 0.5
 
 
 def _rows_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """customer_feature_rows of the non-null customers, with the kept row's target."""
-    table = cust.customer_feature_table(read_table(spark, data_dir, "txns"))
+    table = cust.customer_feature_table(read_table(spark, data_dir, "txns").select(*cust.SOURCE_COLUMNS, TARGET))
     return table.where(F.col(KEY).isNotNull()).select(*cust.FEATURE_ROW_COLUMNS, TARGET)
 
 
-def _fit_woe_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict]:
-    rows = _rows_with_target(spark, data_dir)
-    path = run_path(spark, data_dir, "woe", "rows")
-    rows.write.mode("overwrite").parquet(path)
-    rows = spark.read.parquet(path)
+def _fit_woe_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, woe.WoeBins]:
+    rows = stored(_rows_with_target(spark, data_dir), "woe-rows")
     return rows, woe.fit_woe(rows, WOE_FEATURES, TARGET)
 
 
@@ -84,93 +77,47 @@ class PreparedFeatures:
     quarantined: int
 
 
-def _slot_name(column: str, category: str | None) -> str:
-    return f"{column}={'null' if category is None else category}"
+def pipeline_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the feature job saves its fitted pipeline."""
+    return output_path(spark, data_dir, "features", "pipeline")
 
 
-def run_prepare_features(spark: SparkSession, data_dir: str, threshold: float = PREPARE_THRESHOLD,
-                         impute_strategy: str = "median") -> PreparedFeatures:
-    """Run the feature job and write its outputs; returns the matrix read back."""
-    base = run_path(spark, data_dir, "features")
+def run_prepare_features(spark: SparkSession, data_dir: str, options: FeatureOptions = FeatureOptions(), age_days: int = 0) -> PreparedFeatures:
+    """Run the feature job and write its outputs; returns the matrix read back.
+
+    ``age_days`` leaves out the newest ledger rows, to fit as of that many days ago.
+    """
     # each customer's kept ledger row with its aggregates, written once: the ledger is scanned a single time
-    cust.customer_features(read_table(spark, data_dir, "txns")).where(F.col(KEY).isNotNull()) \
-        .write.mode("overwrite").parquet(f"{base}/kept_rows")
-    raw_first = spark.read.parquet(f"{base}/kept_rows")
-    table = cust.feature_table_from_kept_rows(raw_first)
+    txns = ingested_before(read_table(spark, data_dir, "txns"), age_days).select(*cust.SOURCE_COLUMNS, TARGET)
+    kept = stored(cust.customer_features(txns).where(F.col(KEY).isNotNull()), "kept-rows")
 
     # kept rows whose time text is non-empty but does not parse: recorded, not dropped
-    quarantine = raw_first.where(parse_time(F.col("transaction_datetime"))["parse_ok"] == F.lit(False)).select(
-        KEY, "txn_id", "ingested_at", "transaction_datetime"
-    )
-    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-    quarantined = spark.read.parquet(f"{base}/quarantine").count()
-
-    # one row per customer with calendar parts, written once so the cleaning passes below reuse it
-    table.select(*cust.FEATURE_ROW_COLUMNS, TARGET).write.mode("overwrite").parquet(f"{base}/feature_rows")
-    rows = spark.read.parquet(f"{base}/feature_rows")
-    pruned = cleaning.drop_sparse_rows(rows.drop(TARGET), threshold, share_col=None)
-    pruned = pruned.join(rows.select(KEY, TARGET), KEY)
-    report = cleaning.sparse_column_report(pruned.drop(TARGET), threshold).collect()
-    kept_cols = [r["column_name"] for r in sorted(report, key=lambda r: r["position"]) if r["kept"]]
-    pruned.select(*kept_cols, TARGET).write.mode("overwrite").parquet(f"{base}/rows")
-    data = spark.read.parquet(f"{base}/rows")
-
-    roles = {name: role for name, _, role, _ in cleaning.roles(data, target=TARGET)}
-    numeric = [c for c in kept_cols if roles[c] == "numeric"]
-    categorical = [c for c in kept_cols if roles[c] == "categorical"]
-
-    fills = impute.fill_values(data, numeric, impute_strategy)
-    numeric = [c for c in numeric if fills[c] is not None]
-    dicts = encode.fit_dictionaries(data, categorical) if categorical else {}
-
-    slots = []  # (name, expression)
-    for c in numeric:
-        slots.append((c, F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")),
-                                    F.lit(fills[c]))))
-    for c in categorical:
-        for v in dicts[c].onehot_slots:
-            ind = (F.col(c).isNull() if v is None else F.col(c).eqNullSafe(F.lit(v))).cast("int")
-            slots.append((_slot_name(c, v), ind))
-    names = [n for n, _ in slots]
-    cols = [f"_f{i}" for i in range(len(slots))]
-    encoded = data.select(KEY, TARGET, *[e.alias(a) for (_, e), a in zip(slots, cols)])
-
-    fitted_woe = woe.fit_woe(encoded, cols, TARGET)
-    woe_cols = [woe.woe_column(F.col(a), fitted_woe[a], floating=(i < len(numeric))).alias(a)
-                for i, a in enumerate(cols)]
-    transformed = encoded.select(KEY, TARGET, *woe_cols)
-
-    stats = {r["column_name"]: r for r in column_statistics(transformed, cols).collect()}
-    scaled = []
-    for a in cols:
-        mu, sd = stats[a]["mean"], stats[a]["std_pop"]
-        x = F.col(a)
-        scaled.append((F.lit(0.0) if not sd else (x - F.lit(mu)) / F.lit(sd)).cast("double"))
-    matrix = transformed.select(
-        KEY, F.col(TARGET).cast("int").alias("label"),
-        F.array(*[F.lit(n) for n in names]).alias("feature_names"),
-        F.array(*scaled).alias("features"),
-    )
-
-    # fitted state, saved for scoring
-    fitted = f"{base}/fitted"
-    spark.createDataFrame([(c, fills[c]) for c in numeric], "column_name string, fill_value double") \
-        .write.mode("overwrite").parquet(f"{fitted}/fill_values")
-    if dicts:
-        encode.dictionary_table(spark, dicts).write.mode("overwrite").parquet(f"{fitted}/category_codes")
-    slot_of = dict(zip(cols, names))
-    woe_rows = [(slot_of[r[0]],) + r[1:] for r in woe.woe_rows(fitted_woe)]
-    spark.createDataFrame(woe_rows, woe.WOE_SCHEMA).write.mode("overwrite").parquet(f"{fitted}/woe_bins")
-    spark.createDataFrame(
-        [(n, stats[a]["mean"], stats[a]["std_pop"]) for n, a in zip(names, cols)],
-        "feature string, mean double, std_pop double",
-    ).write.mode("overwrite").parquet(f"{fitted}/scaling")
-
-    matrix.write.mode("overwrite").parquet(f"{base}/matrix")
-    matrix = spark.read.parquet(f"{base}/matrix")
-    wide = matrix.select(KEY, "label", *[F.col("features")[i].alias(n) for i, n in enumerate(names)])
+    bad = kept.where(parse_time(F.col("transaction_datetime"))["parse_ok"] == F.lit(False))
+    quarantine = run_path(spark, data_dir, "features", "quarantine")
+    bad.select(KEY, "txn_id", "ingested_at", "transaction_datetime").write.parquet(quarantine)
+
+    rows = stored(cust.feature_table_from_kept_rows(kept).select(*cust.FEATURE_ROW_COLUMNS, TARGET), "feature-rows")
+    rows = pruned(rows, options, TARGET)
+    pipeline = FeaturePipeline.fit(rows, options, TARGET)
+    pipeline.save(spark, pipeline_path(spark, data_dir))
+    matrix = stored(pipeline.transform(rows.withColumn("label", F.col(TARGET).cast("int")), [KEY, "label"]), "feature-matrix")
+    wide = matrix.select(KEY, "label", *[F.col("features")[i].alias(n) for i, n in enumerate(pipeline.names)])
     write_csv(wide, output_path(spark, data_dir, "features", "matrix_csv"), KEY)
-    return PreparedFeatures(matrix, names, quarantined)
+    return PreparedFeatures(matrix, pipeline.names, spark.read.parquet(quarantine).count())
+
+
+def apply_saved_features(spark: SparkSession, data_dir: str, age_days: int = 30) -> DataFrame:
+    """Features of every customer today by the pipeline fitted ``age_days`` ago, saved and read back.
+
+    Nothing is fitted again and no customer is dropped.  ``is_new`` marks customers whose first
+    ledger row came after the fit.
+    """
+    run_prepare_features(spark, data_dir, age_days=age_days)
+    pipeline = FeaturePipeline.load(spark, pipeline_path(spark, data_dir))
+    txns = read_table(spark, data_dir, "txns").select(*cust.SOURCE_COLUMNS)
+    last = ingested_before(txns, age_days).agg(F.max("ingested_at")).first()[0]
+    rows = cust.customer_feature_table(txns).where(F.col(KEY).isNotNull())
+    return pipeline.transform(rows.withColumn("is_new", F.col("ingested_at") > F.lit(str(last)).cast("timestamp_ntz")), [KEY, "is_new"])
 
 
 def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,12 +37,6 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed(spark, data_dir)
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of the partner CSV files with a wrong field count or broken quoting."""
-    lines = read_table(spark, data_dir, "feed_lines").select("file_name", "line_no", "line")
-    return parse_feed(lines)[1]
-
-
 def feed_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One aggregate row per customer from the partner feeds, kept row first in file order."""
     rows = _parsed(spark, data_dir)

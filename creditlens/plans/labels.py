@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import rfm
 from creditlens.plans.ledger import PARSED_TXNS_SQL
-from creditlens.sources.tables import read_table
+from creditlens.sources.tables import ingested_before, read_table
 from creditlens.workspace import run_path
 
 
@@ -30,8 +30,8 @@ class LabelRun:
     quarantined: int
 
 
-def _strict_rfm(spark: SparkSession, data_dir: str, snapshot: dt.datetime | None) -> tuple[DataFrame, DataFrame]:
-    txns = read_table(spark, data_dir, "txns").select(
+def _strict_rfm(spark: SparkSession, data_dir: str, snapshot: dt.datetime | None, age_days: int = 0) -> tuple[DataFrame, DataFrame]:
+    txns = ingested_before(read_table(spark, data_dir, "txns"), age_days).select(
         "txn_id", "customer_id", "ingested_at", "transaction_amount", "transaction_datetime"
     )
     kept, bad = rfm.split_strict(txns)
@@ -58,9 +58,13 @@ def run_labelling(
     k: int = 3,
     seed: int = 42,
     snapshot: dt.datetime | None = None,
+    age_days: int = 0,
 ) -> LabelRun:
-    """Run the whole labelling job and write its tables; returns them read back."""
-    metrics, bad = _strict_rfm(spark, data_dir, snapshot)
+    """Run the whole labelling job and write its tables; returns them read back.
+
+    ``age_days`` leaves out the newest ledger rows, to label customers as of that many days ago.
+    """
+    metrics, bad = _strict_rfm(spark, data_dir, snapshot, age_days)
     qpath = run_path(spark, data_dir, "labels", "quarantine")
     bad.select("txn_id", "customer_id", "ingested_at", "transaction_datetime").write.mode(
         "overwrite"

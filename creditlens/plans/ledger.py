@@ -12,7 +12,7 @@ from creditlens.operators import customers as cust
 from creditlens.operators import rfm
 from creditlens.operators.scale import column_statistics, minmax_scale, standardize
 from creditlens.sources.tables import read_table
-from creditlens.workspace import run_path
+from creditlens.workspace import output_path, run_path, stored
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +23,6 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("txn_id", "ingested_at", "transaction_datetime", "wall_time", "utc_time", "parse_ok")
 
 
-def strict_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger rows whose non-empty time text does not parse: the strict-mode data errors."""
-    txns = read_table(spark, data_dir, "txns")
-    _, bad = rfm.split_strict(txns)
-    return bad.select("txn_id", "customer_id", "ingested_at", "transaction_datetime")
-
-
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger row with its time text replaced by the wall time and four calendar parts."""
     txns = read_table(spark, data_dir, "txns").select(
@@ -39,6 +32,17 @@ def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.with_calendar_parts(txns)
 
 
+def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per transaction: re-deliveries removed, unreadable times set aside.
+
+    The clean table and the quarantine replace those of the previous run.
+    """
+    clean, bad = cust.cleaned(stored(cust.first_deliveries(read_table(spark, data_dir, "txns")), "first-deliveries"))
+    clean.write.mode("overwrite").parquet(output_path(spark, data_dir, "ledger", "clean"))
+    bad.write.mode("overwrite").parquet(output_path(spark, data_dir, "ledger", "quarantine"))
+    return clean
+
+
 def snapshot_date(spark: SparkSession, data_dir: str, snapshot: dt.datetime | None = None) -> DataFrame:
     """Latest parsed UTC time plus 24 hours (or the given snapshot), with the parsed-row count."""
     txns = read_table(spark, data_dir, "txns").select("transaction_datetime")
@@ -73,7 +77,7 @@ def customer_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_label_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight scoring features as an array and the kept row's target, per customer."""
-    table = cust.customer_feature_table(read_table(spark, data_dir, "txns"))
+    table = cust.customer_feature_table(read_table(spark, data_dir, "txns").select(*cust.SOURCE_COLUMNS[:5], "target"))
     return cust.feature_label_projection(table)
 
 
@@ -83,13 +87,13 @@ def _aggregate_columns() -> list[str]:
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer aggregates standardized with mean and population std."""
-    agg = cust.customer_aggregates(read_table(spark, data_dir, "txns")).cache()
+    agg = stored(cust.customer_aggregates(read_table(spark, data_dir, "txns")), "customer-aggregates")
     return standardize(agg, _aggregate_columns())
 
 
 def minmax_scale_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer aggregates rescaled to 0..1 by their minimum and maximum."""
-    agg = cust.customer_aggregates(read_table(spark, data_dir, "txns")).cache()
+    agg = stored(cust.customer_aggregates(read_table(spark, data_dir, "txns")), "customer-aggregates")
     return minmax_scale(agg, _aggregate_columns())
 
 
@@ -157,6 +161,16 @@ SELECT txn_id, customer_id, ingested_at, wall_time AS transaction_datetime,
 FROM ({PARSED_TXNS_SQL})
 """
 
+CLEAN_LEDGER_SQL = f"""
+WITH d AS (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at) AS rn,
+             count(*) OVER (PARTITION BY txn_id) AS n_deliveries
+           FROM ({PARSED_TXNS_SQL}))
+SELECT * REPLACE (CASE WHEN isnan(transaction_amount) THEN NULL ELSE transaction_amount END AS transaction_amount,
+    CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+    nullif(regexp_replace(lower(product_category), '^\\s+|\\s+$', '', 'g'), '') AS product_category), utc_time AS event_time
+FROM d WHERE rn = 1 AND parse_ok IS DISTINCT FROM FALSE
+"""
+
 SNAPSHOT_DATE_SQL = f"""
 SELECT max(utc_time) + INTERVAL 1 DAY AS snapshot, count(utc_time) AS n_parsed FROM ({PARSED_TXNS_SQL})
 """

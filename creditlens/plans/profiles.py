@@ -9,7 +9,7 @@ from creditlens.functions.nulls import nan_to_null
 from creditlens.operators import cleaning, encode, impute
 from creditlens.operators.scale import standardize
 from creditlens.sources.tables import read_table
-from creditlens.workspace import run_path
+from creditlens.workspace import run_path, stored
 
 NUMERIC = ["kyc_level", "monthly_income", "age"]
 CATEGORICAL = ["segment", "region"]
@@ -71,51 +71,48 @@ def approx_impute_median(spark: SparkSession, data_dir: str, relative_error: flo
 
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median-imputed numeric profile columns, then standardized (population std)."""
-    filled = _impute(spark, data_dir, "median").cache()
+    filled = stored(_impute(spark, data_dir, "median"), "imputed-profiles")
     cols = [c for c in NUMERIC if c in filled.columns]
     return standardize(filled, cols)
 
 
-def _fitted(spark: SparkSession, data_dir: str):
+def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     profiles = _profiles(spark, data_dir)
-    return profiles, encode.fit_dictionaries(profiles, CATEGORICAL)
+    return profiles, encode.fit_dictionary(profiles, CATEGORICAL)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment and region as 0/1 arrays over their sorted categories, missing last."""
-    profiles, dicts = _fitted(spark, data_dir)
-    return profiles.select(
-        KEY, *[encode.onehot_column(F.col(c), dicts[c]).alias(f"{c}_onehot") for c in CATEGORICAL]
-    )
+    profiles, categories = _fitted(spark, data_dir)
+    names = {c: f"{c}_onehot" for c in CATEGORICAL}
+    return encode.one_hot(profiles, categories, names).select(KEY, *names.values())
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment and region as integer codes in text order ('nan' for missing)."""
-    profiles, dicts = _fitted(spark, data_dir)
-    return profiles.select(
-        KEY, *[encode.label_code_column(F.col(c), dicts[c]).alias(f"{c}_code") for c in CATEGORICAL]
-    )
+    profiles, categories = _fitted(spark, data_dir)
+    names = {c: f"{c}_code" for c in CATEGORICAL}
+    return encode.label_codes(profiles, categories, names).select(KEY, *names.values())
 
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted dictionaries of both encoders; also saved for scoring."""
-    _, dicts = _fitted(spark, data_dir)
-    table = encode.dictionary_table(spark, dicts)
+    _, categories = _fitted(spark, data_dir)
     path = run_path(spark, data_dir, "fitted", "category_codes")
-    table.write.mode("overwrite").parquet(path)
+    categories.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def column_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, median-imputed numerics, one-hot categoricals, then the remaining columns."""
-    profiles, dicts = _fitted(spark, data_dir)
+    profiles, categories = _fitted(spark, data_dir)
     fills = impute.fill_values(profiles, NUMERIC, "median")
     rest = [c for c in profiles.columns if c not in NUMERIC + CATEGORICAL + [KEY]]
-    return profiles.select(
+    names = {c: f"{c}_onehot" for c in CATEGORICAL}
+    return encode.one_hot(profiles, categories, names).select(
         KEY,
         *[F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(fills[c])).alias(c) for c in NUMERIC if fills[c] is not None],
-        *[encode.onehot_column(F.col(c), dicts[c]).alias(f"{c}_onehot") for c in CATEGORICAL],
-        *rest,
+        *names.values(), *rest,
     )
 
 

@@ -54,7 +54,7 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champion score of every profiled customer from its ledger features (all NULL without activity)."""
     model = champion_model(spark, data_dir)
-    feats = cust.scoring_features(cust.customer_feature_table(read_table(spark, data_dir, "txns")))
+    feats = cust.scoring_rows(read_table(spark, data_dir, "txns"))
     feats = feats.withColumn("_active", F.lit(True))
     profiles = read_table(spark, data_dir, "customer_profiles").select(KEY)
     rows = profiles.join(feats, KEY, "left").select(

@@ -9,7 +9,7 @@ Outputs written under the session's shared folder:
   training/rows           customers with label, features, split and fold
   training/best/<family>  the refitted best model of each family
   training/test_scores    per-customer test scores of every run (appended)
-  leaderboard/history     one row per run and family (appended, runs replaced)
+  training/leaderboard    one row per run and family (appended, runs replaced)
   models/champion         the champion with its preprocessing
 """
 
@@ -35,15 +35,15 @@ LABEL = "is_high_risk"
 FEATURES = list(cust.SCORING_FEATURES)
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.scoring_features(cust.customer_feature_table(read_table(spark, data_dir, "txns")))
+def split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profiled customer with its proxy label, split and fold."""
+    labelled = labels.run_labelling(spark, data_dir).labelled.select(KEY, F.col(LABEL).cast("int").alias(LABEL))
+    return T.stratified_split(labelled, LABEL, KEY)
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled customers with features, split and fold, written once and read back."""
-    labelled = labels.run_labelling(spark, data_dir).labelled.select(KEY, F.col(LABEL).cast("int").alias(LABEL))
-    rows = labelled.join(_features(spark, data_dir), KEY, "left")
-    split = T.stratified_split(rows, LABEL, KEY)
+    split = split_customers(spark, data_dir).join(cust.scoring_rows(read_table(spark, data_dir, "txns")), KEY, "left")
     path = run_path(spark, data_dir, "training", "rows")
     split.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -51,12 +51,12 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split of the labelled customers keeping class shares."""
-    return training_rows(spark, data_dir).select(KEY, F.col(LABEL).alias("label"), "split")
+    return split_customers(spark, data_dir).select(KEY, F.col(LABEL).alias("label"), "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three class-balanced folds of the training customers."""
-    rows = training_rows(spark, data_dir).where(F.col("split") == "train")
+    rows = split_customers(spark, data_dir).where(F.col("split") == "train")
     return rows.select(KEY, F.col(LABEL).alias("label"), "fold")
 
 
@@ -116,12 +116,26 @@ def champion_path(spark: SparkSession, data_dir: str) -> str:
     return output_path(spark, data_dir, "models", "champion")
 
 
+@dataclass
+class TrainingRun:
+    """The run's leaderboard, its fitted champion, and the customers held out for testing."""
+
+    board: DataFrame
+    champion: PipelineModel
+    test: DataFrame
+
+
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, tune, evaluate on the test split, log a leaderboard run and save the champion."""
+    return run_training(spark, data_dir).board
+
+
+def run_training(spark: SparkSession, data_dir: str) -> TrainingRun:
+    """The whole training job."""
     rows = training_rows(spark, data_dir)
     search = _search(spark, data_dir, rows)
     test = rows.where(F.col("split") == "test")
-    history = output_path(spark, data_dir, "leaderboard", "history")
+    history = output_path(spark, data_dir, "training", "leaderboard")
     run_id = _next_run_id(spark, history)
     scored_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -149,11 +163,12 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
         r = by_fam[fam]
         out.append((fam, cand.params_json, cv, r["n_test"], r["accuracy"], r["precision"], r["recall"], r["f1"],
                     r["roc_auc"], fam == champ))
-    return spark.createDataFrame(
+    board = spark.createDataFrame(
         out,
         "family string, params string, mean_cv_auc double, n_test bigint, accuracy double, precision double, "
         "recall double, f1 double, roc_auc double, is_champion boolean",
     )
+    return TrainingRun(board, search.best[champ][1], test)
 
 
 def champion_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -165,13 +180,12 @@ def champion_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champion scores on the test customers before saving and after reloading from a fresh session."""
-    rows = training_rows(spark, data_dir)
-    model = champion_model(spark, data_dir)
-    path = run_path(spark, data_dir, "models", "roundtrip")
+    """Scores of the champion as fitted, and of its saved copy reloaded in a fresh session, on the test customers."""
+    run = run_training(spark, data_dir)
+    model, test = run.champion, run.test
+    path = output_path(spark, data_dir, "models", "roundtrip")
     model.write().overwrite().save(path)
     reloaded = PipelineModel.read().session(spark.newSession()).load(path)
-    test = rows.where(F.col("split") == "test")
     # features are bound by name: hand the reloaded model the columns in another order
     shuffled = test.select(KEY, *reversed(FEATURES))
     before = T.score(model, test, [KEY])

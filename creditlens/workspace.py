@@ -60,6 +60,17 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back.
+
+    Later uses read the table instead of repeating the work, and a lost executor costs only
+    the tasks it was running.
+    """
+    path = f"{shared_dir(df.sparkSession)}/creditlens/intermediate/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A fresh folder for one run's output under ``output_path``.
 

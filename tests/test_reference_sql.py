@@ -17,6 +17,7 @@ CASES = [
     (ledger.first_row_per_customer, ledger.FIRST_ROW_PER_CUSTOMER_SQL, ["customer_id"]),
     (ledger.customer_features, ledger.CUSTOMER_FEATURES_SQL, ["customer_id"]),
     (ledger.customer_feature_rows, ledger.CUSTOMER_FEATURE_ROWS_SQL, ["customer_id"]),
+    (ledger.clean_ledger, ledger.CLEAN_LEDGER_SQL, ["txn_id"]),
     (ledger.standard_scale, ledger.STANDARD_SCALE_SQL, ["customer_id"]),
     (ledger.minmax_scale_job, ledger.MINMAX_SCALE_SQL, ["customer_id"]),
     (ledger.scaler_statistics, ledger.SCALER_STATISTICS_SQL, ["column_name"]),
@@ -32,6 +33,7 @@ CASES = [
     (evaluation.classification_metrics, evaluation.CLASSIFICATION_METRICS_SQL, ["run_id", "family"]),
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL, ["run_id", "family"]),
     (evaluation.select_champion, evaluation.SELECT_CHAMPION_SQL, ["run_id"]),
+    (evaluation.score_calibration, evaluation.SCORE_CALIBRATION_SQL, ["run_id", "family", "decile"]),
     (report.profile_numeric, report.PROFILE_NUMERIC_SQL, ["column_name"]),
     (report.profile_categorical, report.PROFILE_CATEGORICAL_SQL, ["column_name"]),
     (report.histogram, report.HISTOGRAM_SQL, ["column_name", "bin"]),
