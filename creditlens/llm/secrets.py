@@ -18,6 +18,9 @@ WEAK = (
     ("value", r"((?i:pwd|passphrase|pin|auth|credentials?)[\"']?\x20*[:=]\x20*[\"']?[^\s\"',;]{4,})", "secret"),
     ("identity", r"((?i:user|username|login|client_?id|account_?id)[\"']?\x20*[:=]\x20*[\"']?[^\s\"',;]{3,})", "identifier"),
     ("endpoint", r"((?i:https?|ftp|sftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s\"'<>]+)", "endpoint"),
+    # a value that the strong assignment leaves: short, or with other characters among its first eight
+    ("short", r"((?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?(?![A-Za-z0-9+/_.=-]{8})[^\s\"',;]{4,})", "secret"),
+    ("userinfo", r"((?<=://)[^\s\"'<>/?#:@]*:[^\s\"'<>/?#]+@)", "secret"),
 )
 #: Parts at most this many characters apart belong to one scope.
 REACH = 200
@@ -66,11 +69,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     for kind, pattern, group, least in STRONG:
         own = own.withColumn(kind, spans(text, pattern, group, least))
-    weak_secret, *others = WEAK
-    own = own.withColumn(weak_secret[0], spans(text, weak_secret[1]))
-    secret = F.size("assign") + F.size("access") + F.size("hex") + F.size(weak_secret[0]) > 0
-    for kind, pattern, _ in others:  # without a secret in the text nothing can complete them
-        own = own.withColumn(kind, F.when(secret, spans(text, pattern)).otherwise(F.array()))
+    weak_secrets = [(kind, pattern) for kind, pattern, role in WEAK if role == "secret"]
+    for kind, pattern in weak_secrets:
+        own = own.withColumn(kind, spans(text, pattern))
+    secret = F.greatest(*(F.size(kind) for kind, *_ in (*STRONG, *weak_secrets))) > 0
+    for kind, pattern, role in WEAK:
+        if role != "secret":  # without a secret in the text nothing can complete them
+            own = own.withColumn(kind, F.when(secret, spans(text, pattern)).otherwise(F.array()))
     # one search of the texts; what follows reads positions only
     own = saved(own.drop("text").withColumn("row", F.monotonically_increasing_id()), "secret-spans")
 
