@@ -6,6 +6,7 @@ import datetime as dt
 import re
 import secrets
 from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
 from ipaddress import IPv4Address
@@ -31,6 +32,12 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[\x20.-]?\(?\d{2,4}\)?(?:[\x20.-]?\d{2,4}){2,3}|\(\d{3}\)\x20?\d{3}[-.]\d{4}|\d{3}[-.]\d{3}[-.]\d{4})(?!\d|-\d)",
     "card": r"(?<![\w-])\d(?:[\x20-]?\d){12,18}(?!\w|-\d)",
 }
+#: Parts of a longer match that are tried on their own.  Card numbers must be undivided or in the groups printed on
+#: cards: nearly every long row of small numbers has some part that passes the Luhn check.
+PARTS = {
+    "iban": r"[A-Z]{2}\d{2}[A-Z0-9\x20]+",
+    "card": r"\d{13,19}|\d{4}([\x20-])(?:\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?|\d{6}\1\d{4,5}|\d{3}\1\d{3}\1\d{3})",
+}
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -113,9 +120,24 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
 def replace_private(text: str | None, key: bytes) -> tuple[str | None, Counter]:
     """``text`` with every validated value replaced, and how many there were of each kind."""
     counts: Counter = Counter()
+    accounts: set[str] = set()
     if not text:
         return text, counts
 
+    def swap_parts(kind: str, text: str) -> str:
+        """Like ``swap`` on all matches, but where one is invalid its parts between separators are tried."""
+        out, at = [], 0
+        pattern = re.compile(PATTERNS[kind])
+        while match := pattern.search(text, at):
+            tried = ((start, end, pseudonym(kind, text[start:end], key)) for start, end in _parts(kind, text, match))
+            start, end, new = next((t for t in tried if t[2] is not None), (match.end(), match.end(), None))
+            counts.update([kind] if new is not None else [])
+            out += [text[at:start], new or ""]
+            if kind == "iban" and new:
+                accounts.add(new)
+            at = end
+        return "".join(out) + text[at:]
+
     def swap(kind: str, match: re.Match) -> str:
         new = pseudonym(kind, match[0], key)
         if new is None:
@@ -127,7 +149,13 @@ def replace_private(text: str | None, key: bytes) -> tuple[str | None, Counter]:
         text = re.sub(PATTERNS["email"], partial(swap, "email"), text)
     if re.search(r"\d\D{0,2}\d", text):
         for kind in KINDS[1:]:
-            text = re.sub(PATTERNS[kind], partial(swap, kind), text)
+            if kind not in PARTS:
+                text = re.sub(PATTERNS[kind], partial(swap, kind), text)
+            elif accounts:  # the digits of a replaced account number are no card number
+                pieces = re.split(f"({'|'.join(map(re.escape, accounts))})", text)
+                text = "".join(p if p in accounts else swap_parts(kind, p) for p in pieces)
+            else:
+                text = swap_parts(kind, text)
     return text, counts
 
 
@@ -154,6 +182,17 @@ def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.select("doc_id", "done.text", *(F.col(f"done.{kind}").alias(f"n_{kind}") for kind in KINDS))
 
 
+def _parts(kind: str, text: str, match: re.Match) -> Iterator[tuple[int, int]]:
+    """Start and end of a match, then of its shorter and later parts; a later one may reach past the match."""
+    yield match.span()
+    for first in re.finditer(r"(?<![^\W_])\w", match[0]):
+        start = match.start() + first.start()
+        if longest := re.compile(PATTERNS[kind]).match(text, start):
+            for end in reversed([start + m.end() for m in re.finditer(r"\w(?!\w)", longest[0])]):
+                if re.fullmatch(PARTS[kind], text[start:end]):
+                    yield start, end
+
+
 def _date(found: str, key: bytes) -> str | None:
     mark = re.search(r"\D", found)[0]
     for order in ("%Y{0}%m{0}%d",) if found.index(mark) == 4 else ("%d{0}%m{0}%Y", "%m{0}%d{0}%Y"):
