@@ -12,7 +12,7 @@ MIN_WORDS = 13
 MIN_AGREEMENT = 0.8
 #: Seed of the items from each length on: word positions compared (1) and ignored (0).  However the
 #: differing words that MIN_AGREEMENT allows are placed, the seed fits between them somewhere.
-MASKS = {MIN_WORDS: "11101", 6: "111"}
+MASKS = {MIN_WORDS: "11101", 6: "111", 2: "11", 1: "1"}
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Most seed hashes that are broadcast (about 64 MB); a larger benchmark is joined by a shuffle.
 BROADCAST_SEEDS = 1_000_000
@@ -88,9 +88,9 @@ def overlaps(
     words stand.  The longest is reported for each document and item, from its first to its last
     agreeing word; where the outermost words differ it is that much shorter than ``MIN_WORDS``.
 
-    Words are runs of letters and digits in lower case.  Null texts and items shorter than the least
-    length in ``MASKS`` have no overlaps.  Rows that repeat an id count as one document; a null id
-    is skipped, for nothing could refer to it.  Other columns are ignored.
+    Words are runs of letters and digits in lower case.  Null texts, and texts and items without
+    words, have no overlaps.  Rows that repeat an id count as one document; a null id is skipped, for
+    nothing could refer to it.  Other columns are ignored.
     """
     own = F.coalesce(*(F.when(F.size("words") >= least, least) for least in sorted(MASKS, reverse=True)))
     items = benchmark.where(F.col(item_id).isNotNull()).select(F.col(item_id).cast("long").alias("item"), _words(F.col(text_col)).alias("words"))
