@@ -7,6 +7,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from math import ceil
+from unicodedata import is_normalized
 
 import pandas as pd
 import pyarrow as pa
@@ -25,7 +26,11 @@ OPEN_BINS = 8192
 #: Pieces with this many tokens together are placed at a time, the longest first (64 MB of ids).
 BLOCK_TOKENS = 1 << 24
 #: Words whose ids a Python worker remembers, about 200 bytes each; beyond it, it starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 750_000
+#: Marks that tokenizers split from the letters before them, whatever follows.
+CLOSING_MARKS = ".,;:!?&$%#*"
+#: Byte-level vocabularies write the bytes that are not printable Latin-1 characters as characters from 256 on.
+BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 #: Most sequences that are broadcast when tasks' last sequences are joined up (24 bytes each).
 BROADCAST_SEQUENCES = 500_000
 #: Most sequences from the ends of tasks that one task joins up.
@@ -44,9 +49,9 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        direct = self._by_tokenizer
-        self.by_word = direct("Ab cd.\nef") == direct("ab") + direct("cd") + direct(".") + direct("ef") == b"".join(
-            map(self._by_model, ("ab", "cd", ".", "ef")))
+        parts = ("ab", "cd", "?!", "\u00e9f")
+        whole = self._by_tokenizer("Ab cd?!\n\u00c9f")
+        self.by_word = whole == b"".join(map(self._by_tokenizer, parts)) == b"".join(map(self._by_model, parts))
 
     def encoded(self, text: str) -> bytes:
         """Ids of a whole text, special tokens not added."""
@@ -57,14 +62,15 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(".,;:!?")
-        if not (stem.isascii() and stem.isalpha()):
+        stem, lower = word.rstrip(CLOSING_MARKS), word.lower()
+        if not stem.isalpha() or "\u03a3" in word:  # how a capital sigma is lowered depends on its place
             ids = self._by_tokenizer(word)
         elif stem != word:
             ids = self[stem] + self[word[len(stem):]]
+        elif lower != word:
+            ids = self[lower]
         else:
-            lower = word.lower()
-            ids = self[lower] if lower != word else self._by_model(word)
+            ids = self._by_model(word) if is_normalized("NFC", word) else self._by_tokenizer(word)
         if len(word) <= 64:
             self[word] = ids
         return ids
@@ -73,7 +79,8 @@ class WordIds(dict):
         return array.array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _by_model(self, word: str) -> bytes:
-        return array.array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+        symbols = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+        return array.array("I", [token.id for token in self.tokenizer.model.tokenize(symbols)]).tobytes()
 
 
 class OpenBins:

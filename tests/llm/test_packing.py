@@ -22,6 +22,7 @@ def vocabulary() -> str:
 
 
 TEXTS = [None, "", " ", "Hello, World!", "it's  We'LL\n\tdon't.\r\nE = mc2...", "Ünïcode ÉÈ ß İ Σας ὈΔΥΣΣΕΎΣ. 漢字かな", "é x́. ́a",
+         "Straße&&& ÉTÉ!! naïve, ΟΔΟΣ. İstanbul's ǅ ﬁn Å e\u0301t\u00e9 \u1e9e ñandú***",
          "<|endoftext|> a<|startoftext|>.", "a\x1cb\x85c\xa0d e", "word " * 9000, "x" * 3000, "12 345.", "Hello, World!"]
 
 
