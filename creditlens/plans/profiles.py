@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.nulls import nan_to_null
 from creditlens.operators import cleaning, encode, impute
+from creditlens.operators.neighbours import impute_nearest
 from creditlens.operators.scale import standardize
 from creditlens.sources.tables import read_table
 from creditlens.workspace import run_path, stored
@@ -69,6 +70,17 @@ def approx_impute_median(spark: SparkSession, data_dir: str, relative_error: flo
     return _impute(spark, data_dir, "median", relative_error)
 
 
+def impute_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each NULL replaced by the column's mean over the five nearest customers that have it."""
+    return impute_nearest(_profiles(spark, data_dir), KEY, NUMERIC, "monthly_income")
+
+
+def impute_knn_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``impute_knn``, with neighbours of the same segment and region; case and outer white space do not count."""
+    same = tuple(F.regexp_replace(F.lower(c), r"^\s+|\s+$", "") for c in CATEGORICAL)
+    return impute_nearest(_profiles(spark, data_dir), KEY, NUMERIC, "monthly_income", same)
+
+
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median-imputed numeric profile columns, then standardized (population std)."""
     filled = stored(_impute(spark, data_dir, "median"), "imputed-profiles")
