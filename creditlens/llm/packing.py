@@ -9,11 +9,11 @@ from collections.abc import Iterator
 from math import ceil
 from unicodedata import is_normalized
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from creditlens.llm.common import documents, saved
 
@@ -27,6 +27,8 @@ OPEN_BINS = 8192
 BLOCK_TOKENS = 1 << 24
 #: Words whose ids a Python worker remembers, about 200 bytes each; beyond it, it starts anew.
 KNOWN_WORDS = 750_000
+#: Texts whose ids are held at a time.
+ROWS_AT_ONCE = 500
 #: Marks that tokenizers split from the letters before them, whatever follows.
 CLOSING_MARKS = ".,;:!?&$%#*"
 #: Byte-level vocabularies write the bytes that are not printable Latin-1 characters as characters from 256 on.
@@ -133,12 +135,15 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_i
         shared = docs.sparkSession.sparkContext.broadcast({"json": file.read()})
     end = array.array("I", [end_id]).tobytes()
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = shared.value
         if "words" not in state:
             state["words"] = WordIds(state["json"])
-        return pd.Series([state["words"].encoded(text or "") + end for text in texts], dtype=object)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids = [state["words"].encoded(text or "") + end for text in part.column(0).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(ids, pa.binary())], [*part.schema.names[1:], "ids"])
 
     added = ("text", "piece", "start", "length", "ids")
     others = [F.col(f"`{name}`") for name in docs.columns if name.lower() not in added]
@@ -146,8 +151,8 @@ def pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_i
     cut = F.transform(F.sequence(F.lit(0), F.ceil(size / capacity) - 1), lambda i: F.struct(
         i.cast("int").alias("piece"), (i * capacity).cast("long").alias("start"),
         F.col("ids").substr((i * 4 * capacity + 1).cast("int"), F.lit(4 * capacity)).alias("ids")))
-    return docs.select(*others, encode("text").alias("ids")).select(*others, F.inline(cut)).withColumn(
-        "length", (F.length("ids") / 4).cast("long"))
+    encoded = docs.select("text", *others).mapInArrow(encode, StructType([*docs.select(*others).schema, StructField("ids", BinaryType())]))
+    return encoded.select(*others, F.inline(cut)).withColumn("length", (F.length("ids") / 4).cast("long"))
 
 
 def pack(parts: DataFrame, capacity: int = CAPACITY, open_bins: int = OPEN_BINS) -> DataFrame:
