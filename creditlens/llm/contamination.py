@@ -10,6 +10,8 @@ from creditlens.llm.common import documents, filter_by_id, saved
 #: A passage counts from this many words on, or when it is the whole item.
 MIN_WORDS = 13
 MIN_AGREEMENT = 0.8
+#: Documents are removed only for passages from this many words on: shorter ones are everyday phrases.
+MIN_REMOVED_WORDS = 8
 #: Seed of the items from each length on: word positions compared (1) and ignored (0).  However the
 #: differing words that MIN_AGREEMENT allows are placed, the seed fits between them somewhere.
 MASKS = {MIN_WORDS: "11101", 6: "111", 2: "11", 1: "1"}
@@ -132,9 +134,12 @@ def overlaps(
     )
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    return filter_by_id(docs, overlaps(docs, benchmark).select("doc_id"), keep=False)
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, least: int = MIN_REMOVED_WORDS) -> DataFrame:
+    """The documents that hold no benchmark passage of ``least`` words or more, with all their columns.
+
+    ``overlaps`` also reports shorter items, for a person to judge.
+    """
+    return filter_by_id(docs, overlaps(docs, benchmark).where(F.col("n_words") >= least).select("doc_id"), keep=False)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

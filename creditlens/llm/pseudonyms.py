@@ -7,7 +7,6 @@ import re
 import secrets
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
 from hashlib import blake2b
 from ipaddress import IPv4Address
 from math import isqrt
@@ -24,7 +23,8 @@ ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUV
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 KINDS = ("email", "iban", "date", "ip", "ssn", "phone", "card")
 PATTERNS = {
-    "email": r"[^\W_][\w.%+-]*@(?:[\w-]+\.)+[^\W\d_]{2,}",
+    # starts only where no name character stands before it, so a long run of letters is read once
+    "email": r"(?<![\w.%+-])[_.%+-]*+[^\W_][\w.%+-]*+@(?:[\w-]+\.)+[^\W\d_]{2,}",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
     "date": r"(?<![\d./-])(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?!\d|[./-]\d)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)",
@@ -118,45 +118,45 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
 
 
 def replace_private(text: str | None, key: bytes) -> tuple[str | None, Counter]:
-    """``text`` with every validated value replaced, and how many there were of each kind."""
+    """``text`` with every validated value replaced, and how many there were of each kind.
+
+    Kinds are searched in the order of ``KINDS``.  What one kind has replaced is closed to the next ones, so no value
+    is replaced twice.
+    """
     counts: Counter = Counter()
-    accounts: set[str] = set()
     if not text:
         return text, counts
-
-    def swap_parts(kind: str, text: str) -> str:
-        """Like ``swap`` on all matches, but where one is invalid its parts between separators are tried."""
-        out, at = [], 0
-        pattern = re.compile(PATTERNS[kind])
-        while match := pattern.search(text, at):
-            tried = ((start, end, pseudonym(kind, text[start:end], key)) for start, end in _parts(kind, text, match))
-            start, end, new = next((t for t in tried if t[2] is not None), (match.end(), match.end(), None))
-            counts.update([kind] if new is not None else [])
-            out += [text[at:start], new or ""]
-            if kind == "iban" and new:
-                accounts.add(new)
-            at = end
-        return "".join(out) + text[at:]
-
-    def swap(kind: str, match: re.Match) -> str:
-        new = pseudonym(kind, match[0], key)
-        if new is None:
-            return match[0]
-        counts[kind] += 1
-        return new
-
-    if "@" in text:
-        text = re.sub(PATTERNS["email"], partial(swap, "email"), text)
-    if re.search(r"\d\D{0,2}\d", text):
-        for kind in KINDS[1:]:
-            if kind not in PARTS:
-                text = re.sub(PATTERNS[kind], partial(swap, kind), text)
-            elif accounts:  # the digits of a replaced account number are no card number
-                pieces = re.split(f"({'|'.join(map(re.escape, accounts))})", text)
-                text = "".join(p if p in accounts else swap_parts(kind, p) for p in pieces)
-            else:
-                text = swap_parts(kind, text)
-    return text, counts
+    replaced, left = [], text
+    numbers = re.search(r"\d\D{0,2}\d", text)
+    for kind in KINDS:
+        if numbers if kind != "email" else "@" in text:
+            found = list(_values(kind, left, key))
+            if found:
+                counts[kind] = len(found)
+                replaced += found
+                left = _with(left, [(start, end, "_" * (end - start)) for start, end, _ in found])
+    return _with(text, sorted(replaced)), counts
+
+
+def _values(kind: str, text: str, key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Start, end and pseudonym of every valid value; where a match is invalid, its parts between separators are tried."""
+    pattern, at = re.compile(PATTERNS[kind]), 0
+    while match := pattern.search(text, at):
+        at = match.end()
+        for start, end in _parts(kind, text, match) if kind in PARTS else [match.span()]:
+            if (new := pseudonym(kind, text[start:end], key)) is not None:
+                yield start, end, new
+                at = end
+                break
+
+
+def _with(text: str, changes: list[tuple[int, int, str]]) -> str:
+    """``text`` with some stretches, given in order, replaced."""
+    out, at = [], 0
+    for start, end, new in changes:
+        out += [text[at:start], new]
+        at = end
+    return "".join([*out, text[at:]])
 
 
 def pseudonymised(text: Column, key: bytes) -> Column:
@@ -174,7 +174,8 @@ def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudonym job: every text with its personal values replaced, and their counts.
 
     The key is the session's ``spark.creditlens.pseudonymKey``; keep it secret and the same to link
-    values between runs.  Without it each call draws its own.  A null text stays null.
+    values between runs.  Without it each call draws its own.  A null text stays null and an empty one empty;
+    null ids and repeated rows are kept, each with its text; an empty table gives an empty one.
     """
     setting = spark.conf.get("spark.creditlens.pseudonymKey", None)
     key = blake2b(setting.encode()).digest() if setting else secrets.token_bytes(64)
