@@ -128,6 +128,21 @@ def top_values(df: DataFrame, cols: list[str], k: int = 20) -> DataFrame:
     )
 
 
+def approx_top_values(df: DataFrame, cols: list[str], k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Like ``top_values`` by one frequent-items sketch for each column, however many distinct values there are.
+
+    A sketch follows about ``tracked`` values and merges across tasks.  Counts are off by at most 3.5 / ``tracked`` of the
+    column's values (0.035 %).
+    """
+    # the values next to the last rank come along, so that ties are ordered by value
+    wide = df.agg(*(F.call_function("approx_top_k", F.col(c), F.lit(2 * k), F.lit(tracked)).alias(f"_{i}") for i, c in enumerate(cols)))
+    found = F.concat(*(F.transform(f"_{i}", lambda t: F.struct(F.lit(c).alias("column_name"), t["item"].alias("value"), t["count"].alias("count")))
+                       for i, c in enumerate(cols)))
+    ranked = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value"))
+    return wide.select(F.inline(found)).where("value IS NOT NULL").withColumn("rank", F.row_number().over(ranked).cast("int")).where(
+        F.col("rank") <= k).select("column_name", "rank", "value", "count")
+
+
 def missing_counts(df: DataFrame) -> DataFrame:
     """(column_name, position, n_missing, pct_missing) for every column, NaN counted as missing."""
     wide = df.agg(

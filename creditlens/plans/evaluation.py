@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.operators import calibration as isotonic
 from creditlens.operators import metrics as M
 from creditlens.sources.tables import read_table
-from creditlens.workspace import output_path
+from creditlens.workspace import output_path, stored
 
 KEYS = ["run_id", "family"]
 
@@ -67,6 +68,24 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.calibration(_scores(spark, data_dir), KEYS)
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged risk scores as probabilities: within a run and family, observed high-risk rates that rise with the score.
+
+    The calibration is saved, and so is its squared error on a fifth of the customers when fitted on the others.  Rows with a
+    NaN score are left out.
+    """
+    scores = _scores(spark, data_dir).where(~F.isnan("risk_score")).select(*KEYS, "customer_id", "label", "risk_score")
+    kept_out = F.crc32(F.col("customer_id").cast("string")) % 5 == 0
+    trial = isotonic.apply(scores.where(kept_out), isotonic.fit(scores.where(~kept_out), KEYS, "risk_score", "label"), KEYS, "risk_score")
+    event = (F.col("label") == 1).cast("int")
+    errors = trial.groupBy(*KEYS).agg(F.count("calibrated_score").alias("n_kept_out"), F.avg((F.col("risk_score") - event) ** 2).alias("error_before"),
+                                      F.avg((F.col("calibrated_score") - event) ** 2).alias("error_after"))
+    errors.write.mode("overwrite").parquet(output_path(spark, data_dir, "calibration", "errors"))
+    fitted = stored(isotonic.fit(scores, KEYS, "risk_score", "label"), "calibration")
+    fitted.write.mode("overwrite").parquet(output_path(spark, data_dir, "calibration", "levels"))
+    return isotonic.apply(scores, fitted, KEYS, "risk_score").select(*KEYS, "customer_id", "risk_score", "calibrated_score")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 CLASSIFICATION_METRICS_SQL = """
 WITH c AS (SELECT run_id, family, count(*) AS n, count(*) FILTER (WHERE predicted = label) AS ok,

@@ -86,13 +86,8 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top twenty values per text column for full-scale profiling.
-
-    Counts are exact: map-side partial counts plus a per-task top-20 limit
-    before the window shuffle already keep the job distributed, and exact
-    counts meet any stated error bound.
-    """
-    return prof.top_values(_txns(spark, data_dir), TEXT)
+    """Top twenty values per text column from sketches of bounded size, for full-scale profiling."""
+    return prof.approx_top_values(_txns(spark, data_dir), TEXT)
 
 
 def approx_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
