@@ -299,7 +299,7 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "column_a string, column_b string, n_pairs bigint, correlation double")
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.02, exact_below: int = 100) -> DataFrame:
+def approx_distinct(df: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """Non-null count and approximate distinct count per column.
 
     HyperLogLog++ (bounded memory) for every column in one pass; columns whose

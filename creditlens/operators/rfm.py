@@ -35,7 +35,11 @@ def parsed_times(txns: DataFrame, time_text: str = "transaction_datetime") -> Da
 
 def split_strict(txns: DataFrame, time_text: str = "transaction_datetime") -> tuple[DataFrame, DataFrame]:
     """Strict parsing: (rows kept, rows quarantined because non-empty time text failed)."""
-    parsed = parsed_times(txns, time_text)
+    return split_parsed(parsed_times(txns, time_text))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split_strict`` of rows that ``parsed_times`` has read."""
     bad = F.col("parse_ok") == F.lit(False)
     return parsed.where(~bad | F.col("parse_ok").isNull()), parsed.where(bad)
 

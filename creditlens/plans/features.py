@@ -77,32 +77,35 @@ class PreparedFeatures:
     quarantined: int
 
 
-def pipeline_path(spark: SparkSession, data_dir: str) -> str:
+def pipeline_path(spark: SparkSession, data_dir: str, folder: str = "features") -> str:
     """Where the feature job saves its fitted pipeline."""
-    return output_path(spark, data_dir, "features", "pipeline")
+    return output_path(spark, data_dir, folder, "pipeline")
 
 
-def run_prepare_features(spark: SparkSession, data_dir: str, options: FeatureOptions = FeatureOptions(), age_days: int = 0) -> PreparedFeatures:
-    """Run the feature job and write its outputs; returns the matrix read back.
+def run_prepare_features(spark: SparkSession, data_dir: str, options: FeatureOptions = FeatureOptions(), age_days: int = 0,
+                         unknown_customer: bool = True, folder: str = "features") -> PreparedFeatures:
+    """Run the feature job and write its outputs to ``folder``; returns the matrix read back.
 
-    ``age_days`` leaves out the newest ledger rows, to fit as of that many days ago.
+    ``age_days`` leaves out the newest ledger rows, to fit as of that many days ago.  Rows without a customer make one
+    row together unless ``unknown_customer`` is false.
     """
     # each customer's kept ledger row with its aggregates, written once: the ledger is scanned a single time
     txns = ingested_before(read_table(spark, data_dir, "txns"), age_days).select(*cust.SOURCE_COLUMNS, TARGET)
-    kept = stored(cust.customer_features(txns).where(F.col(KEY).isNotNull()), "kept-rows")
+    customers = cust.customer_features(txns)
+    kept = stored(customers if unknown_customer else customers.where(F.col(KEY).isNotNull()), "kept-rows")
 
     # kept rows whose time text is non-empty but does not parse: recorded, not dropped
     bad = kept.where(parse_time(F.col("transaction_datetime"))["parse_ok"] == F.lit(False))
-    quarantine = run_path(spark, data_dir, "features", "quarantine")
+    quarantine = run_path(spark, data_dir, folder, "quarantine")
     bad.select(KEY, "txn_id", "ingested_at", "transaction_datetime").write.parquet(quarantine)
 
     rows = stored(cust.feature_table_from_kept_rows(kept).select(*cust.FEATURE_ROW_COLUMNS, TARGET), "feature-rows")
     rows = pruned(rows, options, TARGET)
     pipeline = FeaturePipeline.fit(rows, options, TARGET)
-    pipeline.save(spark, pipeline_path(spark, data_dir))
+    pipeline.save(spark, pipeline_path(spark, data_dir, folder))
     matrix = stored(pipeline.transform(rows.withColumn("label", F.col(TARGET).cast("int")), [KEY, "label"]), "feature-matrix")
     wide = matrix.select(KEY, "label", *[F.col("features")[i].alias(n) for i, n in enumerate(pipeline.names)])
-    write_csv(wide, output_path(spark, data_dir, "features", "matrix_csv"), KEY)
+    write_csv(wide, output_path(spark, data_dir, folder, "matrix_csv"), KEY)
     return PreparedFeatures(matrix, pipeline.names, spark.read.parquet(quarantine).count())
 
 
@@ -112,8 +115,9 @@ def apply_saved_features(spark: SparkSession, data_dir: str, age_days: int = 30)
     Nothing is fitted again and no customer is dropped.  ``is_new`` marks customers whose first
     ledger row came after the fit.
     """
-    run_prepare_features(spark, data_dir, age_days=age_days)
-    pipeline = FeaturePipeline.load(spark, pipeline_path(spark, data_dir))
+    folder = "features-applied"  # the current pipeline and matrix of the feature job stay
+    run_prepare_features(spark, data_dir, age_days=age_days, unknown_customer=False, folder=folder)
+    pipeline = FeaturePipeline.load(spark, pipeline_path(spark, data_dir, folder))
     txns = read_table(spark, data_dir, "txns").select(*cust.SOURCE_COLUMNS)
     last = ingested_before(txns, age_days).agg(F.max("ingested_at")).first()[0]
     rows = cust.customer_feature_table(txns).where(F.col(KEY).isNotNull())

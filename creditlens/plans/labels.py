@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from creditlens.operators import rfm
 from creditlens.plans.ledger import PARSED_TXNS_SQL
 from creditlens.sources.tables import ingested_before, read_table
-from creditlens.workspace import run_path
+from creditlens.workspace import run_path, stored
 
 
 @dataclass
@@ -34,7 +34,8 @@ def _strict_rfm(spark: SparkSession, data_dir: str, snapshot: dt.datetime | None
     txns = ingested_before(read_table(spark, data_dir, "txns"), age_days).select(
         "txn_id", "customer_id", "ingested_at", "transaction_amount", "transaction_datetime"
     )
-    kept, bad = rfm.split_strict(txns)
+    # both parts read the parsed rows, so the time text is parsed once
+    kept, bad = rfm.split_parsed(stored(rfm.parsed_times(txns), "parsed-ledger"))
     return rfm.rfm_metrics(kept, snapshot), bad
 
 
@@ -43,7 +44,7 @@ def rfm_metrics(spark: SparkSession, data_dir: str, snapshot: dt.datetime | None
     metrics, bad = _strict_rfm(spark, data_dir, snapshot)
     qpath = run_path(spark, data_dir, "labels", "quarantine")
     bad.write.parquet(qpath)
-    bad.agg(F.count("*").alias("n_quarantined")).write.parquet(f"{qpath}-count")
+    spark.read.parquet(qpath).agg(F.count("*").alias("n_quarantined")).write.parquet(f"{qpath}-count")
     return metrics
 
 

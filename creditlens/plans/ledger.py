@@ -5,9 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creditlens.functions.nulls import nan_to_null
 from creditlens.operators import customers as cust
 from creditlens.operators import rfm
 from creditlens.operators.scale import column_statistics, minmax_scale, standardize
@@ -26,9 +24,7 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger row with its time text replaced by the wall time and four calendar parts."""
     txns = read_table(spark, data_dir, "txns").select(
-        "txn_id", "customer_id", "ingested_at", "transaction_datetime",
-        nan_to_null(F.col("transaction_amount")).alias("transaction_amount"),
-    )
+        "txn_id", "customer_id", "ingested_at", "transaction_datetime", "transaction_amount")
     return cust.with_calendar_parts(txns)
 
 
@@ -154,8 +150,7 @@ SELECT txn_id, ingested_at, transaction_datetime, wall_time, utc_time, parse_ok
 """
 
 TEMPORAL_FEATURES_SQL = f"""
-SELECT txn_id, customer_id, ingested_at, wall_time AS transaction_datetime,
-  CASE WHEN isnan(transaction_amount) THEN NULL ELSE transaction_amount END AS transaction_amount,
+SELECT txn_id, customer_id, ingested_at, wall_time AS transaction_datetime, transaction_amount,
   hour(wall_time)::INT AS transaction_hour, day(wall_time)::INT AS transaction_day,
   month(wall_time)::INT AS transaction_month, year(wall_time)::INT AS transaction_year
 FROM ({PARSED_TXNS_SQL})

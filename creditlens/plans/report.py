@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.operators import daily_profile as daily
 from creditlens.operators import profiling as prof
 from creditlens.sources.tables import read_table
-from creditlens.workspace import run_path
+from creditlens.workspace import output_path, path_exists, run_path, stored
 
 # numeric ledger columns that are not identifiers
 NUMERIC = ["country_code", "transaction_amount", "value", "pricing_strategy", "target"]
@@ -95,6 +96,19 @@ def approx_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.approx_distinct(_txns(spark, data_dir))
 
 
+def incremental_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's profile up to the end of each day, from stored summaries of the days.
+
+    Only rows from the latest stored day on are read; that day, which may have grown, is summarised again.
+    """
+    txns, path = _txns(spark, data_dir), output_path(spark, data_dir, "profile", "by-day")
+    if path_exists(spark, path):
+        latest = spark.read.parquet(path).agg(F.max("day")).first()[0]
+        txns = txns.where(F.col("ingested_at") >= F.lit(str(latest)).cast("timestamp_ntz")) if latest else txns
+    daily.update_summaries(txns, "ingested_at", NUMERIC, path)
+    return stored(daily.running_profile(spark.read.parquet(path)), "running-profile")
+
+
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per ledger column; every section is also written as its own table."""
     txns = _txns(spark, data_dir)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from creditlens.operators import profiling
+from creditlens.operators import daily_profile, profiling
 
 
 def test_top_values_of_a_mostly_distinct_column(spark):
@@ -21,3 +22,32 @@ def test_top_values_of_a_mostly_distinct_column(spark):
     twentieth = exact.most_common(20)[-1][1]
     assert {v for v, n in exact.items() if n > twentieth + 560} <= set(found)
     assert [tuple(r) for r in got if r["column_name"] == "b"] == [("b", 1, "x", 93_334)]
+
+
+def test_running_profile_equals_a_profile_of_all_rows_so_far(spark, tmp_path):
+    # a made-up table over three months, with a column of few, one of many and one of no values
+    day = F.expr("timestamp_ntz'2024-01-20 05:00:00' + make_dt_interval(cast(id % 50 as int))")
+    table = spark.range(20_000).select(
+        day.alias("at"), F.when(F.col("id") % 7 > 0, (F.col("id") * 7919 % 10_007).cast("double") - 0.5).alias("many"),
+        F.when(F.col("id") % 9 == 0, float("nan")).otherwise(F.floor("id") % 3).cast("double").alias("few"), F.lit(None).cast("string").alias("none"))
+    path, numeric = f"{tmp_path}/days", ["many", "few"]
+    early = F.col("at") < F.lit("2024-02-10").cast("timestamp_ntz")
+    for part in (table.where(early), table.where(~early), table.where("date(at) = '2024-02-01'")):  # the last day is profiled again
+        daily_profile.update_summaries(part, "at", numeric, path)
+    got = {(str(r["day"]), r["column_name"]): r for r in daily_profile.running_profile(spark.read.parquet(path)).collect()}
+    assert len(got) == 50 * 4
+    for until in ("2024-01-20", "2024-02-01", "2024-03-09"):
+        so_far = table.where(F.to_date("at") <= until)
+        for name in table.columns:
+            value = F.nanvl(name, F.lit(None)) if name in numeric else F.col(name)
+            row, exact = got[until, name], so_far.agg(F.count("*"), F.count("*") - F.count(value), F.count_distinct(value)).first()
+            assert (row["n_rows"], row["n_missing"]) == tuple(exact)[:2]
+            assert abs(row["n_distinct_approx"] - exact[2]) <= (0.05 * exact[2] if exact[2] >= 100 else 0)
+            if name in numeric:
+                mean, std, low, high = so_far.agg(F.avg(value), F.stddev_samp(value), F.min(value), F.max(value)).first()
+                assert (row["mean"], row["std"], row["min"], row["max"]) == (pytest.approx(mean), pytest.approx(std), low, high)
+                below, n = so_far.agg(F.count_if(value < row["median_approx"]), F.count(value)).first()
+                equal = so_far.agg(F.count_if(value == row["median_approx"])).first()[0]
+                assert below - 0.01 * n <= (n - 1) / 2 <= below + equal + 0.01 * n
+            else:
+                assert row["mean"] is row["std"] is row["min"] is row["median_approx"] is row["max"] is None
