@@ -9,16 +9,17 @@ and penalised like every other weight:
 MLlib's LogisticRegression cannot express this: it never penalises its
 intercept and it ignores constant columns, so a column of ones gets weight 0.
 
-Each iteration is one pass over the training rows giving the loss, the
-gradient and the (p + 1) x (p + 1) Hessian of the log-loss part: every
-partition sums its Arrow batches with numpy (``mapInPandas``) and the
-partial sums are added in a small grouped aggregate.  A single JVM
-aggregate would do the same work, but its 50-odd sums over an inlined
-margin expression cost about a second of planning per iteration.  The small
-Newton system (or, for l1, the coordinate-descent solve of the penalised
-quadratic model, as in GLMNET) runs on the driver.  A backtracking line
-search evaluates all trial step sizes in a single further pass.
-Only O(p^2) numbers per iteration cross to the driver, whatever the row count.
+Several fits, such as all candidates and folds of a search, are solved
+together.  Each iteration is one pass over the training rows giving every
+unfinished fit the loss, the gradient and the (p + 1) x (p + 1) Hessian of its
+log-loss part: every partition sums its Arrow batches with numpy
+(``mapInPandas``) and the partial sums are added in a small grouped aggregate.
+A single JVM aggregate would do the same work, but its 50-odd sums over an
+inlined margin expression cost about a second of planning per iteration.  The
+small Newton system (or, for l1, the coordinate-descent solve of the penalised
+quadratic model, as in GLMNET) runs on the driver.  A step that does not lower
+the objective enough is halved and tried again in the next pass.
+Only O(p^2) numbers per fit and iteration cross to the driver, whatever the row count.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STEP_SIZES = [0.5 ** k for k in range(0, 20)]
+SHORTEST_STEP = 0.5 ** 20
 
 
 def _margin(xs: list[Column], w: np.ndarray) -> Column:
@@ -49,66 +50,47 @@ def _penalty(w: np.ndarray, penalty: str) -> float:
     return float(np.abs(w).sum()) if penalty == "l1" else 0.5 * float(w @ w)
 
 
-def _summed(data: DataFrame, features: list[str], label: str, size: int, partial) -> np.ndarray:
-    """Sum over all rows of a fixed-length vector that ``partial(X, y)`` gives per Arrow batch.
+def _derivatives(data: DataFrame, features: list[str], label: str, part: str,
+                 trials: list[tuple[int, np.ndarray]]) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """Summed log-loss, its gradient and Hessian for each (part, weights), all in one pass.
 
-    Rows missing a feature or the label take no part; X carries a bias
-    column last.  Each partition adds up its batches into one vector; the
-    vectors of all partitions are then added position by position in a small
-    grouped sum, so nothing row-sized and nothing per-partition reaches the
-    driver.  The task code only uses numpy, pandas and its own closure, so
-    executors need nothing of this package installed.
+    Weights have the bias last and see only the rows of their part.  Rows
+    missing a feature or the label take no part.  Each partition adds up its
+    batches into one vector; the vectors of all partitions are then added
+    position by position in a small grouped sum, so nothing row-sized and
+    nothing per-partition reaches the driver.  The task code only uses numpy,
+    pandas and its own closure, so executors need nothing of this package
+    installed.
     """
-    n_features = len(features)
+    n_features, d = len(features), len(features) + 1
+    size = 1 + d + d * d
+    places = {p: [i for i, (q, _) in enumerate(trials) if q == p] for p in {p for p, _ in trials}}
 
     def per_partition(batches):
-        acc = np.zeros(size)
+        acc = np.zeros((len(trials), size))
         for pdf in batches:
             cols = [pdf.iloc[:, j].to_numpy(dtype=float, na_value=np.nan) for j in range(n_features)]
-            X = np.column_stack(cols + [np.ones(len(pdf))])
-            y = pdf.iloc[:, n_features].to_numpy(dtype=float, na_value=np.nan)
-            keep = ~(np.isnan(X).any(axis=1) | np.isnan(y))
-            if keep.any():
-                acc += partial(X[keep], y[keep])
-        yield pd.DataFrame({"v": [acc.tolist()]})
-
-    parts = data.select(*features, label).mapInPandas(per_partition, "v array<double>")
-    sums = parts.select(F.posexplode("v")).groupBy("pos").agg(F.sum("col").alias("s")).collect()
-    out = np.zeros(size)
-    for r in sums:
-        out[r["pos"]] = r["s"]
-    return out
-
-
-def _derivatives(data: DataFrame, features: list[str], label: str, w: np.ndarray):
-    """Summed log-loss, its gradient and Hessian at ``w`` (bias last), in one pass."""
-    d = len(features) + 1
-
-    def partial(X, y):
-        z = X @ w
-        p = 0.5 * (1.0 + np.tanh(0.5 * z))
-        # log(1 + exp(z)) - y z, computed without overflow
-        loss = np.sum(np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z))) - y * z)
-        hess = (X * (p * (1.0 - p))[:, None]).T @ X
-        return np.concatenate([[loss], X.T @ (p - y), hess.ravel()])
-
-    v = _summed(data, features, label, 1 + d + d * d, partial)
-    return float(v[0]), v[1:1 + d], v[1 + d:].reshape(d, d)
-
-
-def _losses_along(data: DataFrame, features: list[str], label: str, w: np.ndarray, step: np.ndarray) -> list[float]:
-    """Summed log-loss at w + a * step for every trial step size a, in one pass."""
-    sizes = list(STEP_SIZES)
-
-    def partial(X, y):
-        z0, dz = X @ w, X @ step
-        out = []
-        for a in sizes:
-            z = z0 + a * dz
-            out.append(np.sum(np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z))) - y * z))
-        return np.array(out)
-
-    return [float(v) for v in _summed(data, features, label, len(sizes), partial)]
+            rows = np.column_stack(cols + [np.ones(len(pdf))])
+            labels = pdf.iloc[:, n_features].to_numpy(dtype=float, na_value=np.nan)
+            keep = ~(np.isnan(rows).any(axis=1) | np.isnan(labels))
+            parts = pdf.iloc[:, n_features + 1].to_numpy()
+            for p, members in places.items():
+                here = keep & (parts == p)
+                X, y = rows[here], labels[here]
+                for i in members:
+                    z = X @ trials[i][1]
+                    share = 0.5 * (1.0 + np.tanh(0.5 * z))
+                    # log(1 + exp(z)) - y z, computed without overflow
+                    acc[i, 0] += np.sum(np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z))) - y * z)
+                    acc[i, 1:d + 1] += X.T @ (share - y)
+                    acc[i, d + 1:] += ((X * (share * (1.0 - share))[:, None]).T @ X).ravel()
+        yield pd.DataFrame({"v": [acc.ravel().tolist()]})
+
+    partial = data.select(*features, label, part).mapInPandas(per_partition, "v array<double>")
+    total = np.zeros(len(trials) * size)
+    for r in partial.select(F.posexplode("v")).groupBy("pos").agg(F.sum("col").alias("s")).collect():
+        total[r["pos"]] = r["s"]
+    return [(float(v[0]), v[1:d + 1], v[d + 1:].reshape(d, d)) for v in total.reshape(len(trials), size)]
 
 
 def _l1_direction(g: np.ndarray, h: np.ndarray, w: np.ndarray, sweeps: int = 500) -> np.ndarray:
@@ -146,45 +128,56 @@ def _direction(g, h, w, C, penalty):
     return step, float(C * g @ step) + _penalty(w + step, "l1") - _penalty(w, "l1")
 
 
-def fit_penalized_logistic(data: DataFrame, features: list[str], label: str, C: float = 1.0,
-                           penalty: str = "l2", max_iter: int = 100, tol: float = 1e-10) -> np.ndarray:
-    """Weights (features in order, bias last) minimising the penalised objective.
+class _Descent:
+    """One fit under way: its best weights so far and the weights to try next."""
+
+    def __init__(self, size: int, C: float, penalty: str, tol: float):
+        if penalty not in ("l1", "l2"):
+            raise ValueError(f"penalty must be l1 or l2, not {penalty!r}")
+        self.C, self.penalty, self.tol = C, penalty, tol
+        self.best = self.trial = self.step = np.zeros(size)
+        self.objective, self.slope, self.length = np.inf, 0.0, 1.0
+        self.done = False
+
+    def take(self, loss: float, g: np.ndarray, h: np.ndarray) -> None:
+        """Moves on from the derivatives at ``trial``: a new Newton step, or half the last one."""
+        objective = self.C * loss + _penalty(self.trial, self.penalty)
+        if objective <= self.objective + 1e-4 * self.length * min(self.slope, 0.0):
+            gain, self.objective, self.best = self.objective - objective, objective, self.trial
+            self.step, self.slope = _direction(g, h, self.best, self.C, self.penalty)
+            self.length = 1.0
+            self.done = gain <= self.tol * max(1.0, abs(objective)) or np.max(np.abs(self.step)) < self.tol
+        else:
+            self.length /= 2
+            self.done = self.length < SHORTEST_STEP
+        self.trial = self.best + self.length * self.step
+
 
-    The full Newton step is tried first and its derivative pass is reused
-    when it is accepted; otherwise one aggregate evaluates every shorter step.
+def fit_together(data: DataFrame, features: list[str], label: str, part: str, fits: list[tuple[int, float, str]],
+                 max_iter: int = 100, tol: float = 1e-10) -> list[np.ndarray]:
+    """Weights of several fits, each given as (part, C, penalty), with one pass over the rows per iteration.
+
+    A fit sees the rows whose column ``part`` has its value.  Weights are
+    those of ``features`` in order, bias last.
     """
-    if penalty not in ("l1", "l2"):
-        raise ValueError(f"penalty must be l1 or l2, not {penalty!r}")
-    w = np.zeros(len(features) + 1)
-    loss, g, h = _derivatives(data, features, label, w)
+    descents = [_Descent(len(features) + 1, C, penalty, tol) for _, C, penalty in fits]
     for _ in range(max_iter):
-        obj = C * loss + _penalty(w, penalty)
-        step, slope = _direction(g, h, w, C, penalty)
-        if np.max(np.abs(step)) < tol:
-            break
-        full = w + step
-        f_loss, f_g, f_h = _derivatives(data, features, label, full)
-        f_obj = C * f_loss + _penalty(full, penalty)
-        if f_obj <= obj + 1e-4 * min(slope, 0.0):
-            w, loss, g, h, new_obj = full, f_loss, f_g, f_h, f_obj
-        else:
-            losses = _losses_along(data, features, label, w, step)
-            chosen = None
-            for a, trial_loss in zip(STEP_SIZES[1:], losses[1:]):
-                trial = C * trial_loss + _penalty(w + a * step, penalty)
-                if trial <= obj + 1e-4 * a * min(slope, 0.0):
-                    chosen = a
-                    break
-            if chosen is None:
-                break
-            w = w + chosen * step
-            loss, g, h = _derivatives(data, features, label, w)
-            new_obj = C * loss + _penalty(w, penalty)
-        if obj - new_obj <= tol * max(1.0, abs(obj)):
+        going = [i for i, d in enumerate(descents) if not d.done]
+        if not going:
             break
-    else:
-        warnings.warn(f"weights still moved after {max_iter} Newton steps (C = {C}, {penalty})", stacklevel=2)
-    return w
+        found = _derivatives(data, features, label, part, [(fits[i][0], descents[i].trial) for i in going])
+        for i, derivatives in zip(going, found):
+            descents[i].take(*derivatives)
+    for (_, C, penalty), d in zip(fits, descents):
+        if not d.done:
+            warnings.warn(f"weights still moved after {max_iter} passes (C = {C}, {penalty})", stacklevel=2)
+    return [d.best for d in descents]
+
+
+def fit_penalized_logistic(data: DataFrame, features: list[str], label: str, C: float = 1.0,
+                           penalty: str = "l2", max_iter: int = 100, tol: float = 1e-10) -> np.ndarray:
+    """Weights (features in order, bias last) minimising the penalised objective over all rows."""
+    return fit_together(data.withColumn("_part", F.lit(0)), features, label, "_part", [(0, C, penalty)], max_iter, tol)[0]
 
 
 class PenalizedLogisticRegression(Estimator, DefaultParamsReadable, DefaultParamsWritable):

@@ -19,10 +19,14 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -31,7 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from creditlens.operators.logistic import PenalizedLogisticRegression
+from creditlens.operators.forests import forest_scorer
+from creditlens.operators.logistic import PenalizedLogisticRegression, fit_together
 from creditlens.operators.metrics import roc_auc
 from creditlens.operators.scale import MedianStandardScaler
 
@@ -167,46 +172,72 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     return out.select(*keep, p1.alias("risk_score"), (p1 > 0.5).cast("int").alias("predicted"))
 
 
-def grid_search(train: DataFrame, features: list[str], label: str, key: str,
-                candidates: list[Candidate] | None = None, fold_col: str = "fold", parallelism: int = 8) -> DataFrame:
-    """Mean 3-fold cross-validated exact AUC per candidate, with in-family rank and best flag.
+def _held_out_scores(held: DataFrame, features: list[str], label: str, part: str,
+                     linear: dict[int, dict[int, np.ndarray]], forests: dict[int, tuple[list[int], Callable]]) -> DataFrame:
+    """Class-1 probability of every held-out row under every candidate fitted without its fold.
 
-    Fill values and scaling, the first stage of every candidate, are fitted once per fold.
-    Fits run concurrently from driver threads; every (candidate, fold)
-    prediction set is scored by one exact-AUC aggregate.
+    ``linear`` gives for each part the weights of its candidates, ``forests`` the candidates a grown forest
+    stands for and the function that scores them.
+    """
+    n = len(features)
+
+    def scores(batches):
+        for pdf in batches:
+            for p, rows in pdf.groupby(part):
+                X = rows.iloc[:, :n].to_numpy(dtype=float)
+                found = {i: 0.5 * (1.0 + np.tanh(0.5 * (X @ w[:-1] + w[-1]))) for i, w in linear.get(p, {}).items()}
+                if p in forests:
+                    members, share = forests[p]
+                    found.update(zip(members, share(X)))
+                for i, risk in found.items():
+                    yield pd.DataFrame({"_cand": i, "_fold": p, "label": rows[label].to_numpy(), "risk_score": risk})
+
+    return held.select(*features, label, part).mapInPandas(scores, "_cand int, _fold int, label int, risk_score double")
+
+
+def grid_search(train: DataFrame, features: list[str], label: str,
+                candidates: list[Candidate] | None = None, fold_col: str = "fold") -> DataFrame:
+    """Mean cross-validated exact AUC per candidate, with in-family rank and best flag.
+
+    Fill values and scaling are fitted once per fold.  All logistic candidates of all folds are solved together, one pass
+    over the rows per iteration.  One forest per fold, with the most trees and the greatest depth, stands for
+    all forest candidates: trees are grown level by level, so their upper levels are the shallower trees.  A fold
+    whose held-out rows lack a class has no AUC and is left out of the mean.
     """
     candidates = candidates or default_candidates()
     folds = sorted(r[0] for r in train.select(fold_col).distinct().collect())
-    jobs = [(i, cand, f) for i, cand in enumerate(candidates) for f in folds]
-
-    def scaled(f):
-        rows = train.where(F.col(fold_col) != f)
-        scaler = MedianStandardScaler(inputCols=list(features)).fit(rows)
-        return scaler.transform(rows), scaler.transform(train.where(F.col(fold_col) == f))
-
-    prepared = {f: scaled(f) for f in folds}
-
-    def run(job):
-        i, cand, f = job
-        rows, held = prepared[f]
-        model = Pipeline(stages=cand.pipeline(features, label).getStages()[1:]).fit(rows)
-        return score(model, held, [key, label]).select(
-            F.lit(i).alias("_cand"), F.lit(f).alias("_fold"), F.col(label).alias("label"), "risk_score"
-        )
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(run, jobs))
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
+    with ThreadPoolExecutor(max_workers=max(1, len(folds))) as pool:
+        scalers = list(pool.map(lambda f: MedianStandardScaler(inputCols=list(features)).fit(train.where(F.col(fold_col) != f)), folds))
+        # every row once per fold, scaled as that fold's training rows
+        rows = reduce(DataFrame.unionByName, (
+            scaler.transform(train).select(*features, F.col(label).cast("int").alias(label), F.lit(f).alias("_part"),
+                                           (F.col(fold_col) == f).alias("_held")) for f, scaler in zip(folds, scalers))).persist()
+        linear = [i for i, c in enumerate(candidates) if c.family == "logreg"]
+        trees = [i for i, c in enumerate(candidates) if c.family == "rf"]
+        sizes = [(candidates[i].params["trees"], candidates[i].params["depth"] or MAX_TREE_DEPTH) for i in trees]
+
+        def grown(f):
+            most, deepest = max(t for t, _ in sizes), max(d for _, d in sizes)
+            stages = forest_pipeline(features, label, trees=most, depth=deepest).getStages()[1:]
+            model = Pipeline(stages=stages).fit(rows.where((F.col("_part") == f) & ~F.col("_held")))
+            return trees, forest_scorer(train.sparkSession, model.stages[-1], sizes)
+
+        growing = {f: pool.submit(grown, f) for f in folds} if trees else {}
+        fits = [(f, i) for f in folds for i in linear]
+        solved = fit_together(rows.where(~F.col("_held")), features, label, "_part",
+                              [(f, candidates[i].params["C"], candidates[i].params["penalty"]) for f, i in fits]) if fits else []
+        weights = {f: {i: w for (g, i), w in zip(fits, solved) if g == f} for f in folds}
+        forests = {f: task.result() for f, task in growing.items()}
+    preds = _held_out_scores(rows.where("_held"), features, label, "_part", weights, forests)
     aucs = roc_auc(preds, ["_cand", "_fold"]).groupBy("_cand").agg(F.avg("roc_auc").alias("mean_cv_auc"))
     mean = {r["_cand"]: r["mean_cv_auc"] for r in aucs.collect()}
-    rows = []
+    rows.unpersist()
+    ranking = []
     for fam in dict.fromkeys(c.family for c in candidates):
         members = [(i, c) for i, c in enumerate(candidates) if c.family == fam]
         order = sorted(members, key=lambda ic: (-(mean.get(ic[0]) if mean.get(ic[0]) is not None else -1.0), ic[0]))
         for rank, (i, c) in enumerate(order, start=1):
-            rows.append((c.family, c.params_json, mean.get(i), rank, rank == 1))
+            ranking.append((c.family, c.params_json, mean.get(i), rank, rank == 1))
     return train.sparkSession.createDataFrame(
-        rows, "family string, params string, mean_cv_auc double, rank int, is_best boolean"
+        ranking, "family string, params string, mean_cv_auc double, rank int, is_best boolean"
     )

@@ -16,6 +16,7 @@ Outputs written under the session's shared folder:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -83,26 +84,31 @@ class SearchResult:
     best: dict[str, tuple[T.Candidate, PipelineModel, float]]
 
 
-def _search(spark: SparkSession, data_dir: str, rows: DataFrame) -> SearchResult:
-    train = rows.where(F.col("split") == "train").persist()
-    ranking = T.grid_search(train, FEATURES, LABEL, KEY)
-    path = run_path(spark, data_dir, "training", "grid")
+def search_models(spark: SparkSession, data_dir: str, train: DataFrame, label: str = LABEL, job: str = "training") -> SearchResult:
+    """Ranks all candidates over the folds of ``train`` and refits the best of each family on all its rows."""
+    train = train.persist()
+    ranking = T.grid_search(train, FEATURES, label)
+    path = run_path(spark, data_dir, job, "grid")
     ranking.write.mode("overwrite").parquet(path)
     ranking = spark.read.parquet(path)
     cands = {(c.family, c.params_json): c for c in T.default_candidates()}
-    best = {}
-    for r in ranking.where("is_best").collect():
+
+    def refitted(r):
         cand = cands[(r["family"], r["params"])]
-        model = cand.pipeline(FEATURES, LABEL).fit(train)
-        model.write().overwrite().save(run_path(spark, data_dir, "training", "best", r["family"]))
-        best[r["family"]] = (cand, model, r["mean_cv_auc"])
+        model = cand.pipeline(FEATURES, label).fit(train)
+        model.write().overwrite().save(run_path(spark, data_dir, job, "best", r["family"]))
+        return cand, model, r["mean_cv_auc"]
+
+    winners = ranking.where("is_best").orderBy("family").collect()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        best = dict(zip((r["family"] for r in winners), pool.map(refitted, winners)))
     train.unpersist()
     return SearchResult(ranking, best)
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate of both families ranked by mean 3-fold cross-validated AUC; bests refitted."""
-    return _search(spark, data_dir, training_rows(spark, data_dir)).ranking
+    return search_models(spark, data_dir, training_rows(spark, data_dir).where("split = 'train'")).ranking
 
 
 def _next_run_id(spark: SparkSession, history_path: str) -> int:
@@ -133,7 +139,7 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_training(spark: SparkSession, data_dir: str) -> TrainingRun:
     """The whole training job."""
     rows = training_rows(spark, data_dir)
-    search = _search(spark, data_dir, rows)
+    search = search_models(spark, data_dir, rows.where("split = 'train'"))
     test = rows.where(F.col("split") == "test")
     history = output_path(spark, data_dir, "training", "leaderboard")
     run_id = _next_run_id(spark, history)
