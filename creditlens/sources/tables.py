@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLES = ("txns", "customer_profiles", "feed_lines", "score_requests", "holdout_scores")
+TABLES = ("txns", "customer_profiles", "feed_lines", "score_requests", "holdout_scores", "loans", "instalments", "repayments")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

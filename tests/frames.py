@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("txns", "customer_profiles", "feed_lines", "score_requests", "holdout_scores")
+TABLES = ("txns", "customer_profiles", "feed_lines", "score_requests", "holdout_scores", "loans", "instalments", "repayments")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
