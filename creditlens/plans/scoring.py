@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import customers as cust
+from creditlens.operators.explain import contributions
 from creditlens.operators.requests import REQUEST_FEATURES, validated
 from creditlens.operators.training import score
 from creditlens.plans.training import champion_model
 from creditlens.sources.tables import read_table
+from creditlens.streaming.scorer import run_stream_scoring
 from creditlens.workspace import output_path, run_path, settled
 
 KEY = "customer_id"
@@ -51,26 +53,31 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champion score of every profiled customer from its ledger features (all NULL without activity)."""
-    model = champion_model(spark, data_dir)
-    feats = cust.scoring_rows(read_table(spark, data_dir, "txns"))
-    feats = feats.withColumn("_active", F.lit(True))
+def _customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profiled customer with the eight features of its ledger, all NULL without activity."""
+    feats = cust.scoring_rows(read_table(spark, data_dir, "txns")).withColumn("_active", F.lit(True))
     profiles = read_table(spark, data_dir, "customer_profiles").select(KEY)
-    rows = profiles.join(feats, KEY, "left").select(
+    return profiles.join(feats, KEY, "left").select(
         KEY, F.coalesce(F.col("_active"), F.lit(False)).alias("has_activity"), *cust.SCORING_FEATURES
     )
-    out = score(model, rows, [KEY, "has_activity"])
+
+
+def customer_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion score of every profiled customer from its ledger features (all NULL without activity)."""
+    out = score(champion_model(spark, data_dir), _customer_rows(spark, data_dir), [KEY, "has_activity"])
     path = output_path(spark, data_dir, "scoring", "customer_scores")
     out.write.mode("overwrite").parquet(path)
     return settled(spark.read.parquet(path))
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each of the eight features raised or lowered every customer's champion score."""
+    return contributions(champion_model(spark, data_dir), _customer_rows(spark, data_dir), KEY, list(cust.SCORING_FEATURES))
+
+
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests scored by the streaming job (resumable, exactly once), read back from its sink."""
-    from creditlens.streaming.scorer import run_stream_scoring
-
     model = champion_model(spark, data_dir)
     source = f"{data_dir.rstrip('/')}/score_requests.parquet"
     scores, _ = run_stream_scoring(spark, model, source, output_path(spark, data_dir, "stream", model.uid))
-    return spark.read.parquet(scores)
+    return scores

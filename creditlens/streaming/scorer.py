@@ -2,19 +2,24 @@
 
 The request table is read as a file stream with its schema fixed at start,
 so a body is parsed by the same rules in every micro-batch.  The champion is
-loaded once, before the stream starts.  Scores and rejects are two
-checkpointed queries over the same source into append-only Parquet sinks;
-the file sink records each committed batch in its log, so stopping and
-restarting on the same checkpoints neither loses nor repeats a row.  No
-state is kept across rows.
+loaded once, before the stream starts.  Each batch is read once, and its scores
+and rejects are written together into the batch's own folder.  A batch that
+runs again after a stop replaces that folder, so neither output loses or repeats
+a row.  No state is kept across rows.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditlens.plans.scoring import SCORE_COLUMNS, score_requests
+from creditlens.operators.requests import validated
+from creditlens.operators.training import score
+from creditlens.workspace import path_exists
+
+ANSWER_SCHEMA = ("request_id bigint, received_at timestamp_ntz, customer_id bigint, errors string, risk_score double, predicted int, "
+                 "batch bigint, outcome string")
 
 
 def _as_stream_path(spark: SparkSession, path: str) -> str:
@@ -42,29 +47,31 @@ def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     )
 
 
+def answered(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Every request with its score, or with the errors for which it is rejected."""
+    accepted = F.col("errors").isNull()
+    scored = score(model, validated(requests), ["request_id", "received_at", "customer_id", "errors"])
+    return scored.select(
+        "request_id", "received_at", "customer_id", "errors", F.when(accepted, F.col("risk_score")).alias("risk_score"),
+        F.when(accepted, F.col("predicted")).alias("predicted"), F.when(accepted, "scores").otherwise("rejects").alias("outcome"))
+
+
 def run_stream_scoring(spark: SparkSession, model: PipelineModel, source: str, out_dir: str,
-                       available_now: bool = True, timeout_s: float | None = None) -> tuple[str, str]:
-    """Start (or resume) the scoring and reject queries; returns (scores path, rejects path).
+                       available_now: bool = True, timeout_s: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """Start (or resume) scoring the request files at ``source``; returns all (scores, rejects) so far.
 
-    With ``available_now`` the queries process everything present and stop;
-    otherwise they keep running until ``timeout_s`` elapses.
+    With ``available_now`` the stream processes everything present and stops;
+    otherwise it keeps running until ``timeout_s`` elapses.
     """
-    scores, rejects = score_requests(model, request_stream(spark, source))
-    outputs = {"scores": scores.select(*SCORE_COLUMNS), "rejects": rejects}
-    queries = []
-    for name, frame in outputs.items():
-        writer = (
-            frame.writeStream.format("parquet")
-            .option("path", f"{out_dir}/{name}")
-            .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-            .outputMode("append")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-        queries.append(writer.start())
-    for q in queries:
-        if available_now:
-            q.awaitTermination()
-        else:
-            q.awaitTermination(timeout_s)
-            q.stop()
-    return f"{out_dir}/scores", f"{out_dir}/rejects"
+    answers = f"{out_dir}/answers"
+
+    def keep(batch: DataFrame, number: int) -> None:
+        answered(model, batch).write.mode("overwrite").partitionBy("outcome").parquet(f"{answers}/batch={number}")
+
+    writer = request_stream(spark, source).writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(keep)
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")).start()
+    query.awaitTermination(timeout_s)
+    query.stop()
+    found = spark.read.schema(ANSWER_SCHEMA).parquet(answers) if path_exists(spark, answers) else spark.createDataFrame([], ANSWER_SCHEMA)
+    scores = found.where("outcome = 'scores'").select("request_id", "received_at", "customer_id", "risk_score", "predicted")
+    return scores, found.where("outcome = 'rejects'").select("request_id", "received_at", "errors")
