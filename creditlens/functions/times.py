@@ -9,6 +9,8 @@ Both are ``TIMESTAMP_NTZ`` so results never depend on the session time zone.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,6 +64,18 @@ def parse_time(text: Column | str) -> Column:
     return F.struct(wall.alias("wall_time"), utc.alias("utc_time"), ok.alias("parse_ok"))
 
 
+def time_by_pattern(text: Column | str, pattern: str) -> Column:
+    """TIMESTAMP_NTZ of text in a fixed-width ``pattern`` such as ``dd/MM/yyyy HH:mm``; NULL for other text and unreal times.
+
+    The pattern needs ``yyyy``, ``MM`` and ``dd`` and may have ``HH``, ``mm`` and ``ss``; each stands for as many digits.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    shape = "".join(r"\d" if c in "yMdHms" else re.escape(c) for c in pattern)
+    year, month, day, hour, minute, second = (
+        _digits(t, pattern.index(part) + 1, len(part)) if part in pattern else F.lit(0) for part in ("yyyy", "MM", "dd", "HH", "mm", "ss"))
+    return F.when(t.rlike(f"^{shape}\\z") & (second < 60), F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)")))
+
+
 def elapsed_days(later: Column, earlier: Column) -> Column:
     """Whole 24-hour periods from ``earlier`` to ``later``, floored toward minus infinity.
 

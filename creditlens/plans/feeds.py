@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.operators import customers as cust
+from creditlens.operators.merging import merged_ledger
 from creditlens.sources.csv_sink import read_csv, write_csv
 from creditlens.sources.feed_csv import parse_feed
 from creditlens.sources.tables import read_table
@@ -37,6 +38,20 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed(spark, data_dir)
 
 
+def merge_partner_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger with the partners' transactions that it lacks, one typed row each.
+
+    The merged ledger is written, and so are malformed lines, rows without a transaction id and rows with an unreadable time.
+    """
+    feed, malformed = parse_feed(read_table(spark, data_dir, "feed_lines").select("file_name", "line_no", "line"))
+    rows, aside = merged_ledger(read_table(spark, data_dir, "txns"), feed)
+    lines = malformed.select(F.lit("malformed line").alias("reason"), F.lit(None).cast("long").alias("txn_id"), "file_name", "line_no", F.col("line").alias("text"))
+    aside.unionByName(lines).write.parquet(run_path(spark, data_dir, "ledger", "merged_quarantine"))
+    path = run_path(spark, data_dir, "ledger", "merged")
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def feed_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One aggregate row per customer from the partner feeds, kept row first in file order."""
     rows = _parsed(spark, data_dir)
