@@ -61,6 +61,7 @@ def mix(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entropy: float
     Every source gets its weight's part of ``budget`` tokens.  By default the budget is the least at
     which every source is read in full, so each document comes at least once.  A source is read epoch
     by epoch; each epoch visits its blocks in another order, and the last ends where the budget does.
+    The repetition limit also holds beside an ``entropy``, which the weights then may not reach.
 
     A row comes back for each reading of a document, with the columns of ``docs`` and ``epoch``
     (from 0), ``n_tokens`` and ``place`` (0 to 1).  Read in the order of ``place``, the sources keep
@@ -74,7 +75,10 @@ def mix(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entropy: float
     sizes = saved(docs.select(key.alias("of"), block.alias("block"), within.alias("within"), word_count(F.col("text")).alias("n")), "token-counts")
     blocks = saved(sizes.groupBy("of", "block").agg(F.sum("n").alias("tokens")), "blocks")
     totals = saved(blocks.groupBy("of").agg(F.sum("tokens").alias("tokens")), "source-totals")
-    exponent = temperature(totals, max_repeats, entropy)
+    exponent = temperature(totals, max_repeats)
+    if entropy is not None:
+        wanted = temperature(totals, entropy=entropy)
+        exponent = wanted if max_repeats is None else max(exponent, wanted)
     raw = totals.withColumn("raw", F.when(F.col("tokens") > 0, F.pow("tokens", F.lit(exponent))).otherwise(0.0))
     sums = raw.agg(F.sum("raw"), F.max(F.when(F.col("raw") > 0, F.col("tokens") / F.col("raw")))).first()
     rate = float(budget) / sums[0] if budget is not None and sums[0] else sums[1] or 0.0

@@ -70,3 +70,10 @@ def test_temperature_meets_its_target(spark):
     weights = np.array([8000, 1000, 500]) ** mixing.temperature(totals, entropy=0.9)
     weights /= weights.sum()
     assert -(weights * np.log(weights)).sum() / np.log(3) == pytest.approx(0.9, abs=1e-3)
+
+
+def test_repetition_limit_holds_beside_an_entropy(spark):
+    rows = [(i, "word " * 50, "large") for i in range(60)] + [(99, "alone", "tiny")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert mixing.mix(docs, max_repeats=2.0, entropy=1.0).where("source = 'tiny'").count() == 2
+    assert mixing.mix(docs, max_repeats=None, entropy=1.0).where("source = 'tiny'").count() > 100
