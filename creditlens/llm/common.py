@@ -35,6 +35,8 @@ def ascii_lower(text: Column) -> Column:
 
 #: Most ids that are broadcast to filter a table (16 MB); beyond it the join shuffles.
 BROADCAST_IDS = 1_000_000
+#: The same for row keys, which take about six times the room (25 MB).
+BROADCAST_KEYS = 250_000
 
 
 def filter_by_id(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
@@ -43,7 +45,26 @@ def filter_by_id(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
     The ids are counted first: while they are few, the texts stay where they are.  A null id is
     never in ``ids``.
     """
-    ids = saved(ids.select(F.col(ids.columns[0]).alias("listed")).distinct(), "ids")
-    few = ids.count() <= BROADCAST_IDS
-    same = F.col("of.doc_id") == F.col("by.listed")
-    return docs.alias("of").join((F.broadcast(ids) if few else ids).alias("by"), same, "left_semi" if keep else "left_anti")
+    return _filtered(docs, ids, F.col("of.doc_id"), keep, BROADCAST_IDS)
+
+
+def row_key(table: str = "") -> Column:
+    """Key of a document's row: its ``doc_id``, which may be null or repeated, with a hash of its text.
+
+    Whatever is decided by the text alone holds for all rows that share a key.  Keys without an id
+    sort last.
+    """
+    doc_id, text = F.col(f"{table}doc_id"), F.col(f"{table}text")
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(text).alias("text"))
+
+
+def filter_by_key(docs: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
+    """As ``filter_by_id``, by the ``row_key`` of each row: null and repeated ids are told apart by their texts."""
+    return _filtered(docs, keys, row_key("of."), keep, BROADCAST_KEYS)
+
+
+def _filtered(docs: DataFrame, listed: DataFrame, own: Column, keep: bool, most: int) -> DataFrame:
+    listed = saved(listed.select(F.col(listed.columns[0]).alias("listed")).distinct(), "listed")
+    few = listed.count() <= most
+    return docs.alias("of").join(
+        (F.broadcast(listed) if few else listed).alias("by"), own == F.col("by.listed"), "left_semi" if keep else "left_anti")

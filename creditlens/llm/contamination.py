@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import documents, filter_by_id, saved
+from creditlens.llm.common import documents, filter_by_id, filter_by_key, row_key, saved
 
 #: A passage counts from this many words on, or when it is the whole item.
 MIN_WORDS = 13
@@ -103,7 +103,7 @@ def overlaps(
     )
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text_col).alias("text"))
     placed = _placed_seeds(texts.select("doc_id", _words(F.col("text")).alias("words")), "doc_id", lengths)
     hits = saved(placed.join(seeds, "seed").select("doc_id", "key", (F.col("at") - F.col("item_at")).alias("shift")).distinct().join(
         items.select("key", F.size("words").alias("item_words")), "key"
@@ -137,9 +137,11 @@ def overlaps(
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, least: int = MIN_REMOVED_WORDS) -> DataFrame:
     """The documents that hold no benchmark passage of ``least`` words or more, with all their columns.
 
-    ``overlaps`` also reports shorter items, for a person to judge.
+    ``overlaps`` also reports shorter items, for a person to judge.  Each row is judged by its own text,
+    also where ids are null or repeated.  Null and empty texts stay.
     """
-    return filter_by_id(docs, overlaps(docs, benchmark).where(F.col("n_words") >= least).select("doc_id"), keep=False)
+    found = overlaps(docs.select(row_key().alias("key"), "text"), benchmark, doc_id="key")
+    return filter_by_key(docs, found.where(F.col("n_words") >= least).select("doc_id"), keep=False)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import documents, filter_by_id, saved
+from creditlens.llm.common import documents, filter_by_key, row_key, saved
 
 #: Reported on their own: kind, pattern, group whose length counts, least length.
 STRONG = (
@@ -133,9 +133,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
-    """The documents in which no credential is found, with all their columns."""
-    found = find_secrets(docs).where((F.size("strong") > 0) | (F.size("linked") > 0))
-    return filter_by_id(docs, found.select("id"), keep=False)
+    """The documents in which no credential is found, with all their columns.
+
+    Each row is judged by its own text, also where ids are null or repeated.  Null and empty texts stay.
+    """
+    found = find_secrets(docs.select(row_key().alias("key"), "text"), "key").where((F.size("strong") > 0) | (F.size("linked") > 0))
+    return filter_by_key(docs, found.select("id"), keep=False)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

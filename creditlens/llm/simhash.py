@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import documents, filter_by_id, saved
+from creditlens.llm.common import documents, filter_by_key, row_key, saved
 from creditlens.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -122,14 +122,14 @@ def near_duplicates(
 ) -> DataFrame:
     """Fingerprint and near-duplicate class of every document.
 
-    Returns ``id`` (BIGINT), ``fp`` (BIGINT) and ``component``: the smallest id reachable
+    Returns ``id``, ``fp`` (BIGINT) and ``component``: the smallest id reachable
     over links of at most ``max_bits`` differing bits, the document itself included.  Equal
     fingerprints are reduced to one before any comparison, so a group of copies costs no
     pairs.  Texts without words (null, empty, blank) share fingerprint 0 and are linked like
     any other.  Repeated rows stay repeated; rows with a null id keep a component only if a
     document with an id is in it.  Other columns are ignored; an empty table gives an empty one.
     """
-    prints = saved(docs.select(F.col(id_col).cast("long").alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")), "prints")
+    prints = saved(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")), "prints")
     lowest = saved(prints.groupBy("fp").agg(F.min("id").alias("first")), "distinct-prints")
     classes = connected_components(near_links(lowest.select("fp"), max_bits, dense_key))
     # components are named by a fingerprint; rename them by their smallest document id
@@ -144,15 +144,16 @@ def near_duplicates(
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with all but the first (by ``doc_id``) of each near-duplicate group removed.
 
-    All columns of ``docs`` are kept.  Of rows that repeat an id one stays.  Rows with a null
-    id cannot be named by a group and stay as they are.
+    All columns of ``docs`` are kept.  Rows that repeat an id count as documents of their own, and
+    so do rows with a null id, which come last in their group.  Of rows equal in id and text one stays.
     """
-    found = near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits)
-    first = saved(found.where("id = component").groupBy("id").count(), "first-of-group")
-    kept = filter_by_id(docs, first.select("id"), keep=True)
-    if not first.where("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id IS NULL"))
+    found = near_duplicates(docs.select(row_key().alias("key"), "text"), "key", "text", shingle_words, max_bits)
+    kept = filter_by_key(docs, found.where("id <> component").select("id"), keep=False)
+    repeated = saved(found.where("id = component").groupBy("id").count().where("count > 1").select("id"), "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    once = filter_by_key(kept, repeated, keep=True).dropDuplicates(["doc_id", "text"])
+    return filter_by_key(kept, repeated, keep=False).union(once)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

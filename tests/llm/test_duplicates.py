@@ -58,9 +58,10 @@ def test_classes_match_brute_force(spark, dense_key):
 
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e", "x", "y"), (1, "a b c d e", "x", "y"), (2, "A b c d e", "x", "y"), (3, "other words stand here", "x", "y"),
-            (None, "a b c d e", "x", "y")]
+            (None, "a b c d e", "x", "y"), (3, "an id given twice names two texts", "x", "y"), (None, "no id and no copy", "x", "y"),
+            (None, "no id and no copy", "z", "y")]
     kept = simhash.keep_one_per_group(spark.createDataFrame(rows, SCHEMA))
-    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 3]
+    assert sorted((r["doc_id"] or 0) for r in kept.collect()) == [0, 1, 3, 3]
     assert kept.columns == ["doc_id", "text", "component", "fp"]
     assert simhash.keep_one_per_group(spark.createDataFrame([], SCHEMA)).count() == 0
 

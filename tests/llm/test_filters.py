@@ -42,6 +42,18 @@ def test_filters_keep_columns_and_clean_rows(spark, docs):
         assert frame.where("doc_id = 1").first() == docs.where("doc_id = 1").first(), name
 
 
+def test_rows_without_an_id_and_repeated_ids_are_judged_by_their_text(spark):
+    # the credentials are invented
+    rows = [(None, f"copied: {PASSAGE}"), (None, "token=abcdefgh12345"), (None, "a quiet garden"), (7, f"copied: {PASSAGE}"),
+            (7, "token=abcdefgh12345"), (7, "a green gate"), (8, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    clean = {(None, "a quiet garden"), (7, "a green gate"), (8, None), (8, "")}
+    secret, copied = {rows[1], rows[4]}, {rows[0], rows[3]}
+    assert {tuple(r) for r in contamination.without_benchmark(docs, benchmark).collect()} == clean | secret
+    assert {tuple(r) for r in secrets.without_secrets(docs).collect()} == clean | copied
+
+
 def test_mixture_keeps_the_columns_of_its_documents(docs):
     mixture = mixing.mix(docs)
     assert mixture.columns == [*docs.columns, "epoch", "place", "n_tokens"]
