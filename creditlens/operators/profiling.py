@@ -66,9 +66,13 @@ def quartiles(df: DataFrame, cols: list[str], relative_error: float = 0.0) -> di
     return {c: row[c] or [None] * 3 for c in cols}
 
 
-def numeric_summary(df: DataFrame, cols: list[str], relative_error: float = 0.0) -> DataFrame:
-    """count, mean, sample std, min, quartiles (exact or approximate) and max per column."""
-    aggs, found = [], quartiles(df, cols, relative_error)
+def numeric_summary(df: DataFrame, cols: list[str], relative_error: float = 0.0,
+                    found: dict[str, list[float | None]] | None = None) -> DataFrame:
+    """count, mean, sample std, min, quartiles (exact or approximate) and max per column.
+
+    ``found`` holds the ``quartiles`` where they are known already.
+    """
+    aggs, found = [], found or quartiles(df, cols, relative_error)
     for c in cols:
         v = _num(c)
         aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
@@ -89,9 +93,12 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     return long.groupBy("column_name", "value").count()
 
 
-def categorical_summary(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, distinct count, most frequent value (ties: smallest) and its count per text column."""
-    vc = value_counts(df, cols)
+def categorical_summary(df: DataFrame, cols: list[str], counts: DataFrame | None = None) -> DataFrame:
+    """count, distinct count, most frequent value (ties: smallest) and its count per text column.
+
+    ``counts`` holds the ``value_counts`` where they are known already.
+    """
+    vc = value_counts(df, cols) if counts is None else counts
     per = vc.groupBy("column_name").agg(
         F.sum("count").alias("count"),
         F.count(F.lit(1)).alias("n_distinct"),
@@ -113,13 +120,14 @@ def categorical_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def top_values(df: DataFrame, cols: list[str], k: int = 20) -> DataFrame:
+def top_values(df: DataFrame, cols: list[str], k: int = 20, counts: DataFrame | None = None) -> DataFrame:
     """The ``k`` most frequent values per column, ranked by count then code-point order.
 
     ``row_number() <= k`` lets Spark keep only k rows per column in each task
     before the window shuffle, so high-cardinality text stays distributed.
+    ``counts`` holds the ``value_counts`` where they are known already.
     """
-    vc = value_counts(df, cols)
+    vc = value_counts(df, cols) if counts is None else counts
     w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value"))
     return (
         vc.withColumn("rank", F.row_number().over(w))
@@ -168,13 +176,15 @@ def missing_report(df: DataFrame) -> DataFrame:
     )
 
 
-def box_stats(df: DataFrame, cols: list[str], relative_error: float = 0.0) -> DataFrame:
+def box_stats(df: DataFrame, cols: list[str], relative_error: float = 0.0,
+              found: dict[str, list[float | None]] | None = None) -> DataFrame:
     """Quartiles, IQR fences, whiskers (actual data values) and outlier counts per column.
 
     Pass one computes the quartiles; pass two applies the fences as literals
-    to find whiskers and count outliers exactly.
+    to find whiskers and count outliers exactly.  ``found`` holds the
+    ``quartiles`` where they are known already.
     """
-    found = quartiles(df, cols, relative_error)
+    found = found or quartiles(df, cols, relative_error)
     fences = {}
     for c in cols:
         q1, med, q3 = found[c]

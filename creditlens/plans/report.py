@@ -113,15 +113,17 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per ledger column; every section is also written as its own table."""
     txns = _txns(spark, data_dir)
     base = run_path(spark, data_dir, "profile")
+    # quartiles and counts of text values serve two sections each
+    found, counts = prof.quartiles(txns, NUMERIC), stored(prof.value_counts(txns, TEXT), "value-counts")
     sections = {
         "overview": prof.overview(txns),
-        "numeric": prof.numeric_summary(txns, NUMERIC),
-        "categorical": prof.categorical_summary(txns, TEXT),
+        "numeric": prof.numeric_summary(txns, NUMERIC, found=found),
+        "categorical": prof.categorical_summary(txns, TEXT, counts),
         "histogram": prof.histogram(txns, NUMERIC),
         "correlation": prof.correlation_matrix(txns, NUMERIC),
         "missing": prof.missing_report(txns),
-        "box": prof.box_stats(txns, NUMERIC),
-        "top_values": prof.top_values(txns, TEXT),
+        "box": prof.box_stats(txns, NUMERIC, found=found),
+        "top_values": prof.top_values(txns, TEXT, counts=counts),
         "preview": prof.preview(txns, ["ingested_at", "txn_id"], PREVIEW_COLUMNS),
     }
     sections["outliers"] = prof.outlier_rows(txns, sections["box"], NUMERIC, ["txn_id", "ingested_at"])
