@@ -1,4 +1,4 @@
-"""Scores of smaller and shallower forests read from one grown forest."""
+"""Random forests grown on all cores, and scores of smaller and shallower forests read from one grown forest."""
 
 from __future__ import annotations
 
@@ -6,10 +6,17 @@ import uuid
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import SparkSession
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import DataFrame, SparkSession
 
-from creditlens.workspace import shared_dir
+from creditlens.workspace import shared_dir, spread
+
+
+class SpreadForestClassifier(RandomForestClassifier):
+    """MLlib's random forest, grown on all cores however few partitions the training rows have."""
+
+    def _fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
+        return super()._fit(spread(dataset.select(self.getFeaturesCol(), self.getLabelCol())))
 
 
 def forest_scorer(spark: SparkSession, model: RandomForestClassificationModel, sizes: list[tuple[int, int]]) -> Callable[[np.ndarray], list[np.ndarray]]:

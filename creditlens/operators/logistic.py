@@ -36,6 +36,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.workspace import spread
+
 SHORTEST_STEP = 0.5 ** 20
 
 
@@ -199,8 +201,8 @@ class PenalizedLogisticRegression(Estimator, DefaultParamsReadable, DefaultParam
     def _fit(self, dataset: DataFrame) -> "PenalizedLogisticRegressionModel":
         cols = self.getOrDefault(self.inputCols)
         label = self.getOrDefault(self.labelCol)
-        data = dataset.select(*[F.col(c).cast("double").alias(c) for c in cols],
-                              F.col(label).cast("double").alias(label)).persist()
+        data = spread(dataset.select(*[F.col(c).cast("double").alias(c) for c in cols],
+                                     F.col(label).cast("double").alias(label))).persist()
         try:
             w = fit_penalized_logistic(data, cols, label, self.getOrDefault(self.C),
                                        self.getOrDefault(self.penalty), self.getOrDefault(self.maxIter))

@@ -28,17 +28,17 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from creditlens.operators.forests import forest_scorer
+from creditlens.operators.forests import SpreadForestClassifier, forest_scorer
 from creditlens.operators.logistic import PenalizedLogisticRegression, fit_together
 from creditlens.operators.metrics import roc_auc
 from creditlens.operators.scale import MedianStandardScaler
+from creditlens.workspace import spread
 
 SEED = 42
 HASH_BUCKETS = 1024
@@ -134,10 +134,12 @@ def forest_pipeline(features: list[str], label: str, trees: int = 100, depth: in
     return Pipeline(stages=[
         MedianStandardScaler(inputCols=list(features)),
         VectorAssembler(inputCols=list(features), outputCol=VECTOR),
-        RandomForestClassifier(
+        SpreadForestClassifier(
             featuresCol=VECTOR, labelCol=label, numTrees=trees,
             maxDepth=MAX_TREE_DEPTH if depth is None else depth, impurity="gini",
             featureSubsetStrategy="sqrt", bootstrap=True, seed=seed, maxBins=64,
+            # rows remember their node, or every level would walk down all trees from the root
+            cacheNodeIds=True,
         ),
     ])
 
@@ -209,9 +211,9 @@ def grid_search(train: DataFrame, features: list[str], label: str,
     with ThreadPoolExecutor(max_workers=max(1, len(folds))) as pool:
         scalers = list(pool.map(lambda f: MedianStandardScaler(inputCols=list(features)).fit(train.where(F.col(fold_col) != f)), folds))
         # every row once per fold, scaled as that fold's training rows
-        rows = reduce(DataFrame.unionByName, (
+        rows = spread(reduce(DataFrame.unionByName, (
             scaler.transform(train).select(*features, F.col(label).cast("int").alias(label), F.lit(f).alias("_part"),
-                                           (F.col(fold_col) == f).alias("_held")) for f, scaler in zip(folds, scalers))).persist()
+                                           (F.col(fold_col) == f).alias("_held")) for f, scaler in zip(folds, scalers)))).persist()
         linear = [i for i, c in enumerate(candidates) if c.family == "logreg"]
         trees = [i for i, c in enumerate(candidates) if c.family == "rf"]
         sizes = [(candidates[i].params["trees"], candidates[i].params["depth"] or MAX_TREE_DEPTH) for i in trees]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from creditlens.operators import forests, logistic
 from creditlens.operators.forests import forest_scorer
 from creditlens.operators.logistic import fit_penalized_logistic, fit_together
 from creditlens.operators.training import Candidate, forest_pipeline, grid_search, logreg_pipeline, score
@@ -39,6 +40,21 @@ def test_fits_solved_together_equal_fits_alone(spark, rows):
         assert w == pytest.approx(alone, abs=1e-6)
 
 
+@pytest.mark.parametrize("family", ["rf", "logreg"])
+def test_few_partitions_are_fitted_on_all_cores(spark, rows, monkeypatch, family):
+    owner, name, seen = (forests.RandomForestClassifier, "_fit", []) if family == "rf" else (logistic, "fit_penalized_logistic", [])
+    fit = getattr(owner, name)
+
+    def watched(*args):
+        seen.append(next(a for a in args if hasattr(a, "rdd")).rdd.getNumPartitions())
+        return fit(*args)
+
+    monkeypatch.setattr(owner, name, watched)
+    params = {"trees": 2, "depth": 2} if family == "rf" else {"C": 1.0, "penalty": "l2"}
+    Candidate(family, params).pipeline(FEATURES, "label").fit(rows.coalesce(1))
+    assert seen == [spark.sparkContext.defaultParallelism]
+
+
 def test_unknown_penalty_is_refused(rows):
     with pytest.raises(ValueError, match="penalty"):
         fit_penalized_logistic(rows, FEATURES, "label", penalty="l3")
