@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -68,6 +69,19 @@ def test_forest_scores_equal_the_model_at_full_size(spark, rows):
     assert len(set(small)) == 1  # no split: one share for all
 
 
+def test_limited_forest_is_grown_from_counts_and_survives_saving(spark, tmp_path):
+    # made-up rows: class 1 needs both columns, and one of the levels of b is rare
+    table = pd.DataFrame({"a": np.arange(3000) % 50 / 7, "b": np.where(np.arange(3000) % 100 == 3, 9.0, np.arange(3000) % 4)})
+    table["label"] = ((table["a"] > 3) & (table["b"] > 2)).astype(int)
+    rows = spark.createDataFrame(table)
+    model = forest_pipeline(["a", "b"], "label", trees=15, depth=6).fit(rows)
+    assert isinstance(model.stages[-1], forests.CountedForestModel)
+    model.write().save(str(tmp_path / "model"))
+    scored = score(PipelineModel.load(str(tmp_path / "model")), rows, ["label"]).collect()
+    assert all(r["predicted"] == r["label"] for r in scored)
+    assert [r["risk_score"] for r in scored] == [r["risk_score"] for r in score(model, rows, ["label"]).collect()]
+
+
 def test_ranking_equals_separate_fits(rows):
     candidates = [Candidate("logreg", {"C": C, "penalty": "l2"}) for C in (0.001, 1)] + [Candidate("rf", {"trees": t, "depth": d}) for t, d in ((5, 2), (20, 4))]
     got = {(r["family"], r["params"]): r for r in grid_search(rows, FEATURES, "label", candidates).collect()}
