@@ -12,12 +12,12 @@ intercept and it ignores constant columns, so a column of ones gets weight 0.
 Several fits, such as all candidates and folds of a search, are solved
 together.  Each iteration is one pass over the training rows giving every
 unfinished fit the loss, the gradient and the (p + 1) x (p + 1) Hessian of its
-log-loss part: every partition sums its Arrow batches with numpy
+log-loss part: every partition sums its blocks of rows with numpy
 (``mapInPandas``) and the partial sums are added in a small grouped aggregate.
 A single JVM aggregate would do the same work, but its 50-odd sums over an
 inlined margin expression cost about a second of planning per iteration.  The
-small Newton system (or, for l1, the coordinate-descent solve of the penalised
-quadratic model, as in GLMNET) runs on the driver.  A step that does not lower
+small Newton system (or, for l1, the penalised quadratic model, solved by a
+search over the signs of the weights) runs on the driver.  A step that does not lower
 the objective enough is halved and tried again in the next pass.
 Only O(p^2) numbers per fit and iteration cross to the driver, whatever the row count.
 """
@@ -25,6 +25,7 @@ Only O(p^2) numbers per fit and iteration cross to the driver, whatever the row
 from __future__ import annotations
 
 import warnings
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,8 @@ from pyspark.sql import functions as F
 from creditlens.workspace import spread
 
 SHORTEST_STEP = 0.5 ** 20
+#: Rows of one matrix, and of the slices of it that are worked on while they are in the processor's cache.
+BLOCK_ROWS, CACHED_ROWS = 1 << 16, 1 << 11
 
 
 def _margin(xs: list[Column], w: np.ndarray) -> Column:
@@ -52,73 +55,113 @@ def _penalty(w: np.ndarray, penalty: str) -> float:
     return float(np.abs(w).sum()) if penalty == "l1" else 0.5 * float(w @ w)
 
 
-def _derivatives(data: DataFrame, features: list[str], label: str, part: str,
-                 trials: list[tuple[int, np.ndarray]]) -> list[tuple[float, np.ndarray, np.ndarray]]:
-    """Summed log-loss, its gradient and Hessian for each (part, weights), all in one pass.
+def _blocks(data: DataFrame, features: list[str], label: str, part: str) -> DataFrame:
+    """The rows as matrices of up to ``BLOCK_ROWS`` rows of one part: the features, a column of ones and the label.
 
-    Weights have the bias last and see only the rows of their part.  Rows
-    missing a feature or the label take no part.  Each partition adds up its
-    batches into one vector; the vectors of all partitions are then added
-    position by position in a small grouped sum, so nothing row-sized and
-    nothing per-partition reaches the driver.  The task code only uses numpy,
-    pandas and its own closure, so executors need nothing of this package
-    installed.
+    Rows missing a feature or the label take no part.  Matrices travel to Python as they are, so no pass has to convert rows again.
+    """
+    n = len(features)
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, list[np.ndarray]] = {}
+
+        def block(p: int) -> pd.DataFrame:
+            return pd.DataFrame({"part": [p], "rows": [np.vstack(held.pop(p)).tobytes()]})
+
+        for pdf in batches:
+            cols = [pdf.iloc[:, j].to_numpy(dtype=float, na_value=np.nan) for j in range(n + 1)]
+            rows = np.column_stack([*cols[:n], np.ones(len(pdf)), cols[n]])
+            whole, parts = ~np.isnan(rows).any(axis=1), pdf.iloc[:, n + 1].to_numpy()
+            for p in np.unique(parts[whole]).tolist():
+                held.setdefault(p, []).append(rows[whole & (parts == p)])
+                if sum(map(len, held[p])) >= BLOCK_ROWS:
+                    yield block(p)
+        for p in list(held):
+            yield block(p)
+
+    return data.select(*features, label, part).mapInPandas(pack, "part int, rows binary")
+
+
+def _derivatives(blocks: DataFrame, size: int, trials: list[tuple[int, np.ndarray]]) -> list[tuple[float, np.ndarray, np.ndarray]]:
+    """Summed log-loss, its gradient and Hessian for each (part, ``size`` weights), all in one pass.
+
+    Weights have the bias last and see only the rows of their part.  Each partition adds up its blocks into one
+    vector; the vectors of all partitions are then added position by position in a small grouped sum, so nothing
+    row-sized and nothing per-partition reaches the driver.  The task code only uses numpy, pandas and its own
+    closure, so executors need nothing of this package installed.
     """
-    n_features, d = len(features), len(features) + 1
-    size = 1 + d + d * d
     places = {p: [i for i, (q, _) in enumerate(trials) if q == p] for p in {p for p, _ in trials}}
+    weights = {p: np.column_stack([trials[i][1] for i in members]) for p, members in places.items()}
+    # the Hessian is symmetric: one half is summed
+    one, other = np.triu_indices(size)
 
-    def per_partition(batches):
-        acc = np.zeros((len(trials), size))
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = np.zeros((len(trials), 1 + size + len(one)))
         for pdf in batches:
-            cols = [pdf.iloc[:, j].to_numpy(dtype=float, na_value=np.nan) for j in range(n_features)]
-            rows = np.column_stack(cols + [np.ones(len(pdf))])
-            labels = pdf.iloc[:, n_features].to_numpy(dtype=float, na_value=np.nan)
-            keep = ~(np.isnan(rows).any(axis=1) | np.isnan(labels))
-            parts = pdf.iloc[:, n_features + 1].to_numpy()
-            for p, members in places.items():
-                here = keep & (parts == p)
-                X, y = rows[here], labels[here]
-                for i in members:
-                    z = X @ trials[i][1]
-                    share = 0.5 * (1.0 + np.tanh(0.5 * z))
+            for p, block in zip(pdf["part"], pdf["rows"]):
+                if p not in places:
+                    continue
+                rows = np.frombuffer(block).reshape(-1, size + 1)
+                for start in range(0, len(rows), CACHED_ROWS):
+                    X, y = rows[start:start + CACHED_ROWS, :-1], rows[start:start + CACHED_ROWS, -1:]
+                    z = X @ weights[p]
+                    small = np.exp(-np.abs(z))
+                    share = np.where(z >= 0, 1.0, small) / (1.0 + small)
                     # log(1 + exp(z)) - y z, computed without overflow
-                    acc[i, 0] += np.sum(np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z))) - y * z)
-                    acc[i, 1:d + 1] += X.T @ (share - y)
-                    acc[i, d + 1:] += ((X * (share * (1.0 - share))[:, None]).T @ X).ravel()
+                    loss = np.sum(np.maximum(z, 0.0) + np.log1p(small) - y * z, axis=0)
+                    columns = np.ascontiguousarray(X.T)
+                    curved = (columns[one] * columns[other]) @ (share * (1.0 - share))
+                    acc[places[p]] += np.vstack([loss, columns @ (share - y), curved]).T
         yield pd.DataFrame({"v": [acc.ravel().tolist()]})
 
-    partial = data.select(*features, label, part).mapInPandas(per_partition, "v array<double>")
-    total = np.zeros(len(trials) * size)
+    partial = blocks.mapInPandas(per_partition, "v array<double>")
+    total = np.zeros(len(trials) * (1 + size + len(one)))
     for r in partial.select(F.posexplode("v")).groupBy("pos").agg(F.sum("col").alias("s")).collect():
         total[r["pos"]] = r["s"]
-    return [(float(v[0]), v[1:d + 1], v[d + 1:].reshape(d, d)) for v in total.reshape(len(trials), size)]
-
-
-def _l1_direction(g: np.ndarray, h: np.ndarray, w: np.ndarray, sweeps: int = 500) -> np.ndarray:
-    """argmin_d g.d + 0.5 d'Hd + ||w + d||_1 by cyclic coordinate descent."""
-    d = np.zeros_like(w)
-    hd = np.zeros_like(w)
-    for _ in range(sweeps):
-        biggest = 0.0
-        for j in range(len(w)):
-            hjj = h[j, j] + 1e-12
-            gj = g[j] + hd[j]
-            wj = w[j] + d[j]
-            # minimise gj * t + 0.5 hjj t^2 + |wj + t|
-            if gj + 1.0 <= hjj * wj:
-                t = -(gj + 1.0) / hjj
-            elif gj - 1.0 >= hjj * wj:
-                t = -(gj - 1.0) / hjj
-            else:
-                t = -wj
-            if t != 0.0:
-                d[j] += t
-                hd += t * h[:, j]
-                biggest = max(biggest, abs(t))
-        if biggest < 1e-14:
+    found = []
+    for v in total.reshape(len(trials), -1):
+        hessian = np.zeros((size, size))
+        hessian[one, other] = hessian[other, one] = v[size + 1:]
+        found.append((float(v[0]), v[1:size + 1], hessian))
+    return found
+
+
+def _l1_direction(g: np.ndarray, h: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """argmin_d g.d + 0.5 d'Hd + ||w + d||_1, solved exactly by a search over the signs of the weights.
+
+    With given signs the minimum is that of a linear system.  The way there ends at the best point at which a weight
+    becomes 0, if one is better; zero weights join in while that lowers the value.  Correlated features, on which
+    a descent along one weight at a time hardly moves, take no more steps than others.
+    """
+    h = h + np.eye(len(w)) * 1e-12 * max(1.0, h.diagonal().max())
+    q, v = g - h @ w, w.copy()
+
+    def value(v: np.ndarray) -> float:
+        return float(q @ v + 0.5 * v @ h @ v + np.abs(v).sum())
+
+    signs = np.sign(v)
+    for _ in range(100 * len(w)):
+        slope = q + h @ v
+        settled = np.abs(slope + signs)[signs != 0].max(initial=0.0) <= 1e-9 * max(1.0, np.abs(q).max())
+        if settled:
+            pull = np.where(signs == 0, np.abs(slope) - 1.0, 0.0)
+            joins = int(pull.argmax())
+            if pull[joins] <= 1e-9 * max(1.0, np.abs(q).max()):
+                break
+            signs[joins] = -np.sign(slope[joins])
+        used = np.flatnonzero(signs)
+        to = np.zeros_like(v)
+        to[used] = np.linalg.solve(h[np.ix_(used, used)], -(q + signs)[used])
+        points = [to]
+        for j in used[(v[used] != 0) & (np.sign(to[used]) != np.sign(v[used]))]:
+            point = v + (to - v) * v[j] / (v[j] - to[j])
+            point[j] = 0.0
+            points.append(point)
+        best = min(points, key=value)
+        if value(best) >= value(v):
             break
-    return d
+        v, signs = best, np.sign(best)
+    return v - w
 
 
 def _direction(g, h, w, C, penalty):
@@ -162,14 +205,16 @@ def fit_together(data: DataFrame, features: list[str], label: str, part: str, fi
     A fit sees the rows whose column ``part`` has its value.  Weights are
     those of ``features`` in order, bias last.
     """
-    descents = [_Descent(len(features) + 1, C, penalty, tol) for _, C, penalty in fits]
+    size = len(features) + 1
+    descents = [_Descent(size, C, penalty, tol) for _, C, penalty in fits]
+    blocks = _blocks(data, features, label, part).persist()
     for _ in range(max_iter):
         going = [i for i, d in enumerate(descents) if not d.done]
         if not going:
             break
-        found = _derivatives(data, features, label, part, [(fits[i][0], descents[i].trial) for i in going])
-        for i, derivatives in zip(going, found):
+        for i, derivatives in zip(going, _derivatives(blocks, size, [(fits[i][0], descents[i].trial) for i in going])):
             descents[i].take(*derivatives)
+    blocks.unpersist()
     for (_, C, penalty), d in zip(fits, descents):
         if not d.done:
             warnings.warn(f"weights still moved after {max_iter} passes (C = {C}, {penalty})", stacklevel=2)

@@ -100,3 +100,13 @@ def test_fold_without_a_class_is_left_out(rows):
     one_sided = rows.where("fold != 1 OR label = 0")
     for r in grid_search(one_sided, FEATURES, "label", [Candidate("logreg", {"C": 1, "penalty": "l1"})]).collect():
         assert 0.7 < r["mean_cv_auc"] < 0.95
+
+
+def test_l1_step_is_exact_for_features_that_nearly_agree():
+    rng = np.random.default_rng(8)
+    X = rng.normal(size=(500, 4))
+    X[:, 1] = X[:, 0] + 1e-3 * X[:, 1]
+    h, w, best = X.T @ X, np.array([0.0, 2.0, -1.0, 0.0]), np.array([1.0, 1.5, 0.0, -2.0])
+    # the gradient for which ``best`` is the minimum
+    g = h @ (w - best) - np.sign(best)
+    assert w + logistic._l1_direction(g, h, w) == pytest.approx(best, abs=1e-4)
