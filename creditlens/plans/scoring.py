@@ -23,7 +23,7 @@ from creditlens.operators.training import score
 from creditlens.plans.training import champion_model
 from creditlens.sources.tables import read_table
 from creditlens.streaming.scorer import run_stream_scoring
-from creditlens.workspace import output_path, run_path, settled
+from creditlens.workspace import output_path, run_path, settled, stored
 
 KEY = "customer_id"
 REQUEST_COLUMNS = ["request_id", "received_at", "valid", "errors", *REQUEST_FEATURES]
@@ -36,8 +36,8 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(model: PipelineModel, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(scores of valid requests, rejected requests with errors) for a batch or a stream."""
-    checked = validated(requests)
+    """(scores of valid requests, rejected requests with errors).  The checked requests are written once for both."""
+    checked = stored(validated(requests), "checked-requests")
     rejects = checked.where(~F.col("valid")).select("request_id", "received_at", "errors")
     valid = checked.where(F.col("valid")).select("request_id", "received_at", KEY, *REQUEST_FEATURES)
     return score(model, valid, ["request_id", "received_at", KEY]), rejects
