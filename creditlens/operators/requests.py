@@ -36,14 +36,16 @@ def validated(df: DataFrame, body: str = "body") -> DataFrame:
         F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<{BODY_SCHEMA}>",
         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"},
     )
-    is_object = F.col(body).rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull()
-    parsed = F.get(listed, F.lit(0))
+    # a column of its own, or every use of a feature would parse the body again
+    out = df.withColumn("_listed", listed)
+    parsed = F.get("_listed", F.lit(0))
+    is_object = F.col(body).rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size("_listed") == 1) & parsed.isNotNull()
     raw = {f: parsed.getField(f) for f in REQUEST_FEATURES}
     failing = F.array_compact(F.array(*[F.when(~_field_ok(raw[f]), F.lit(f)) for f in REQUEST_FEATURES]))
     errors = F.when(~F.coalesce(is_object, F.lit(False)), F.lit("body")).otherwise(
         F.when(F.size(failing) > 0, F.array_join(failing, ","))
     )
-    out = df.withColumn("_errors", errors)
+    out = out.withColumn("_errors", errors)
     valid = F.col("_errors").isNull()
     values = [
         F.when(valid, F.trim(raw[f]).try_cast("double")).alias(f) for f in REQUEST_FEATURES

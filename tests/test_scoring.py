@@ -10,8 +10,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from creditlens.functions.times import parse_time
 from creditlens.operators.explain import contributions
-from creditlens.operators.requests import REQUEST_FEATURES
+from creditlens.operators.requests import REQUEST_FEATURES, validated
 from creditlens.operators.training import forest_pipeline, logreg_pipeline, score
 from creditlens.plans.scoring import score_requests
 from creditlens.streaming.scorer import run_stream_scoring
@@ -70,3 +71,23 @@ def test_contributions_equal_the_average_over_all_orders(spark, pipeline, settin
         assert math.isclose(whole + r["base_score"], r["risk_score"], abs_tol=1e-12)
     assert got[2]["b"]["contribution"] == got[4]["c"]["contribution"] == 0
     assert [r["contribution"] for r in got[1].values()] == [r["contribution"] for r in got[5].values()]
+
+
+def test_rows_are_not_multiplied_to_explain_them(spark):
+    model = model_of(spark, logreg_pipeline, REQUEST_FEATURES)
+    rows = spark.range(50).selectExpr("id", *(f"rand({i}) AS {f}" for i, f in enumerate(REQUEST_FEATURES)))
+    plan = contributions(model, rows, "id", list(REQUEST_FEATURES))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and "Aggregate" not in plan
+
+
+def test_a_request_body_is_parsed_once(spark):
+    plan = validated(spark.createDataFrame([("{}",)], "body string"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_time_text_that_a_cast_would_take_is_refused(spark):
+    good = ["2024-02-29", "2024-02-29T23:59:59", "2024-02-29 23:59:59Z", "2024-02-29 23:59:59-03:30"]
+    bad = ["2024-02-9 ", " 2024-2-9 ", "2023-02-29", "2024-02-29T23:59:60", "2024-02-29T23:59:5 ", "2024-02-29 23:59:59+3:300", "2024-02-29 23:59:59z", "2024-02-29Z"]
+    read = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", parse_time("t").alias("p")).collect()
+    assert [r["t"] for r in read if r["p"]["parse_ok"]] == good
+    assert {str(r["p"]["utc_time"]) for r in read if r["t"].endswith("-03:30")} == {"2024-03-01 03:29:59"}
