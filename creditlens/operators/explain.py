@@ -2,39 +2,107 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import factorial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.operators.forests import forest_nodes, laid_out
+from creditlens.operators.logistic import PenalizedLogisticRegressionModel
 from creditlens.operators.training import score
 
 
 def contributions(model: PipelineModel, rows: DataFrame, key: str, features: list[str]) -> DataFrame:
     """One row for each row of ``rows`` and feature: its value, its contribution, and the scores without and with all features.
 
-    ``key`` must differ between rows.  The model starts with fitted fill values, so a feature not yet filled in is a NULL.
-    Every set of a row's features is scored once: at most 2 to the number of features, fewer where values are
-    missing or equal the fill value, which contribute 0.  The sets of a row stay in one task until they are summed.
+    The model starts with fitted fill values, so a feature not yet filled in is a NULL.  Features that are missing or equal the
+    fill value contribute 0.  Each row is explained by itself, from the weights or the trees of the model, so rows are not multiplied.
     """
-    fill = dict(zip(model.stages[0].getInputCols(), model.stages[0].getOrDefault("medians")))
-    bits = {f: 1 << i for i, f in enumerate(features)}
-    own = {f: F.when(F.coalesce(F.col(f) != F.lit(fill[f]), F.lit(fill[f] is None) & F.col(f).isNotNull()), F.col(f)) for f in features}
-    present = sum((F.when(own[f].isNotNull(), F.lit(bits[f])).otherwise(F.lit(0)) for f in features), F.lit(0))
-    wide = rows.select(key, *features, F.struct(*features).alias("_own"), present.alias("_all"))
-    sets = wide.withColumn("_set", F.explode(F.sequence(F.lit(0), F.lit((1 << len(features)) - 1)))).where(F.col("_set").bitwiseAND(F.col("_all")) == F.col("_set"))
-    filled = sets.select(key, "_own", "_all", "_set", *(F.when(F.col("_set").bitwiseAND(F.lit(bits[f])) != 0, F.col(f)).alias(f) for f in features))
-
-    p, size, most = F.col("risk_score"), F.bit_count("_set"), F.bit_count("_all")
-    # the share of all orders in which exactly this set precedes, or has just been completed by, a given feature
-    before = F.factorial(size) * F.factorial(F.greatest(most - size - 1, F.lit(0))) / F.factorial(most)
-    after = F.factorial(F.greatest(size - 1, F.lit(0))) * F.factorial(most - size) / F.factorial(most)
-
-    def contribution(f):
-        has, can = (F.col(c).bitwiseAND(F.lit(bits[f])) != 0 for c in ("_set", "_all"))
-        return F.sum(F.when(~can, 0.0).when(has, p * after).otherwise(-p * before))
-
-    summed = score(model, filled, [key, "_own", "_all", "_set"]).groupBy(key).agg(
-        F.any_value("_own").alias("_own"), F.max(F.when(F.col("_set") == 0, p)).alias("base_score"), F.max(F.when(F.col("_set") == F.col("_all"), p)).alias("risk_score"),
-        *(contribution(f).alias(f) for f in features))
-    each = F.explode(F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f"_own.{f}").cast("double").alias("feature_value"), F.col(f).alias("contribution")) for f in features)))
-    return summed.select(key, each.alias("_one"), "base_score", "risk_score").select(key, "_one.*", "base_score", "risk_score")
+    names = model.stages[0].getInputCols()
+    blank = rows.sparkSession.createDataFrame([(None,) * len(names)], ", ".join(f"`{c}` double" for c in names))
+    base = score(model, blank, []).first()["risk_score"]
+    fill = np.array(model.stages[0].transform(blank).first(), float)
+    last = model.stages[-1]
+    if isinstance(last, PenalizedLogisticRegressionModel):
+        parts = linear_contributions(np.array(last.getOrDefault("weights")), fill)
+    else:
+        parts = forest_contributions(forest_nodes(rows.sparkSession, last), fill)
+
+    @F.arrow_udf("array<double>")
+    def explained(x: pa.Array) -> pa.Array:
+        found = parts(x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1))
+        return pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * len(names), found.ravel())
+
+    scaled = model.stages[0].transform(rows.select(key, F.struct(*features).alias("_own"), *names))
+    scored = score(PipelineModel(model.stages[1:]), scaled, [key, "_own", F.array(*names).alias("_x")]).withColumn("_parts", explained("_x"))
+    each = F.explode(F.array(*(F.struct(
+        F.lit(f).alias("feature"), F.col(f"_own.{f}").cast("double").alias("feature_value"), F.col("_parts")[names.index(f)].alias("contribution")) for f in features)))
+    return scored.select(key, each.alias("_one"), F.lit(base).alias("base_score"), "risk_score").select(key, "_one.*", "base_score", "risk_score")
+
+
+def linear_contributions(weights: np.ndarray, fill: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from a feature matrix to the contributions under a logistic model (bias last), by scoring every set of features."""
+    p = len(fill)
+    sets = np.arange(1 << p)
+    size = np.bitwise_count(sets).tolist()
+    # the share of all orders in which exactly this set precedes a given feature
+    share = np.array([factorial(s) * factorial(max(p - s - 1, 0)) / factorial(p) for s in size])
+    without = [np.flatnonzero(sets >> i & 1 == 0) for i in range(p)]
+
+    def found(X: np.ndarray) -> np.ndarray:
+        steps = (X - fill) * weights[:-1]
+        z = np.full((len(X), 1), fill @ weights[:-1] + weights[-1])
+        for i in range(p):
+            z = np.hstack([z, z + steps[:, i:i + 1]])
+        risk = 0.5 * (1.0 + np.tanh(0.5 * z))
+        return np.column_stack([((risk[:, s | 1 << i] - risk[:, s]) * share[s]).sum(axis=1) for i, s in enumerate(without)])
+
+    return found
+
+
+def forest_contributions(nodes: pd.DataFrame, fill: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from a feature matrix to the contributions under a forest.
+
+    A row and the fill values walk down a tree together and part only at nodes where their values go different ways.  From there
+    one copy stands for the sets with that feature, one for those without.  So each leaf that any set of features reaches
+    is found once, with the features that must be, and those that must not be, in the set.
+    """
+    roots, left, right, feature, threshold, share = laid_out(nodes)
+    p, inner, bit = len(fill), left != np.arange(len(left)), 1 << feature
+    fill_left = fill[feature] <= threshold
+    # over all orders: how often a feature completes, or spoils, the conditions of a leaf that needs n features in the set and m out of it
+    completes, spoils = (np.array([[factorial(max(n - d, 0)) * factorial(max(m - 1 + d, 0)) / factorial(n + m) for m in range(p + 1)] for n in range(p + 1)]) for d in (1, 0))
+
+    def found(X: np.ndarray) -> np.ndarray:
+        n = len(X)
+        flat, total = np.ascontiguousarray(X.T).ravel(), np.zeros((p, n))
+        for root in roots:
+            row, at, with_, without = np.arange(n), np.full(n, root), np.zeros(n, int), np.zeros(n, int)
+            leaves = []
+            while len(row):
+                going = inner.take(at)
+                ends = np.flatnonzero(~going & (with_ | without > 0))
+                leaves.append([c.take(ends) for c in (row, at, with_, without)])
+                going = np.flatnonzero(going)
+                row, at, with_, without = (c.take(going) for c in (row, at, with_, without))
+                own, other, this = flat.take(feature.take(at) * n + row) <= threshold.take(at), fill_left.take(at), bit.take(at)
+                part = own != other
+                a, b = np.flatnonzero(~part | (without & this == 0)), np.flatnonzero(part & (with_ & this == 0))
+                to = np.concatenate([own.take(a), other.take(b)])
+                both = np.concatenate([a, b])
+                row, at = row.take(both), np.where(to, left.take(at.take(both)), right.take(at.take(both)))
+                with_, without = (np.concatenate([with_.take(a) | this.take(a) * part.take(a), with_.take(b)]),
+                                  np.concatenate([without.take(a), without.take(b) | this.take(b)]))
+            row, at, with_, without = (np.concatenate(c) for c in zip(*leaves))
+            need = np.bitwise_count(with_), np.bitwise_count(without)
+            up, down = share.take(at) * completes[need], share.take(at) * spoils[need]
+            for i in range(p):
+                total[i] += np.bincount(row, up * (with_ >> i & 1) - down * (without >> i & 1), n)
+        return total.T / len(roots)
+
+    return found

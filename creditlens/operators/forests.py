@@ -170,29 +170,31 @@ def _grown(rows: DataFrame, trees: int, depth: int, bins: int, seed: int) -> dic
             return np.random.default_rng([seed, tree, level]).random((nodes, p)).argsort(axis=1)[:, :tried]
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = [(block, np.frombuffer(b, np.uint8).reshape(p, -1), np.frombuffer(y, np.uint8))
+            # a value's bin and the row's class in one number: bin x 2 + class
+            held = [(block, (np.frombuffer(b, np.uint8).reshape(p, -1).astype(np.uint16) * 2 + np.frombuffer(y, np.uint8)).ravel())
                     for batch in batches for block, b, y in zip(*(c.to_pylist() for c in batch.columns))]
+            size = bins * 2
             for tree, (left, feature, split, opened) in enumerate(walks if held else []):
                 if not len(opened):
                     continue
                 number = np.full(len(left), -1)
                 number[opened] = np.arange(len(opened))
-                chosen = features_tried(tree, len(opened))
-                counts = np.zeros(len(opened) * tried * bins * 2)
-                for block, X, y in held:
-                    weight = weights[np.random.default_rng([seed, tree, block, 1]).integers(0, 1 << 16, len(y), np.uint16)]
-                    drawn = np.flatnonzero(weight)
-                    n, flat, row = len(drawn), X.take(drawn, axis=1).ravel(), np.arange(len(drawn))
-                    at, start = np.zeros(n, int), feature * n
+                chosen, last = features_tried(tree, len(opened)), (split * 2 + 1).astype(np.uint16)
+                counts = np.zeros(len(opened) * tried * size)
+                for block, values in held:
+                    n = len(values) // p
+                    weight = weights.take(np.random.default_rng([seed, tree, block, 1]).integers(0, 1 << 16, n, np.uint16))
+                    row = np.flatnonzero(weight)
+                    at, start = np.zeros(len(row), int), feature * n
                     for _ in range(level):
-                        at = left.take(at) + (flat.take(start.take(at) + row) > split.take(at))
+                        at = left.take(at) + (values.take(start.take(at) + row) > last.take(at))
                     node = number.take(at)
                     here = np.flatnonzero(node >= 0)
-                    node, row, drawn = node.take(here), row.take(here), drawn.take(here)
-                    weight, label = weight.take(drawn).astype(float), y.take(drawn)
+                    node, row = node.take(here), row.take(here)
+                    weight, first = weight.take(row).astype(float), node * (tried * size)
                     for i in range(tried):
-                        cell = ((node * tried + i) * bins + flat.take((chosen[:, i] * n).take(node) + row)) * 2 + label
-                        counts += np.bincount(cell, weight, len(counts))
+                        found = np.bincount(values.take((chosen[:, i] * n).take(node) + row) + first, weight)
+                        counts[i * size:i * size + len(found)] += found
                 yield pa.RecordBatch.from_pydict({"tree": pa.array([tree], pa.int32()), "counts": [counts.astype(np.int32).tobytes()]})
 
         def best(parts: pd.DataFrame) -> pd.DataFrame:
@@ -244,20 +246,28 @@ def forest_scorer(spark: SparkSession, model: Model, sizes: list[tuple[int, int]
     """A function from a feature matrix to the class-1 probabilities under each (trees, depth) of ``sizes``.
 
     A probability is the mean, over the first ``trees`` trees, of the class-1 share of the training rows in the node a
-    row reaches at ``depth`` or in a leaf above it.  The nodes of an MLlib forest come from its saved form; their number
-    depends on trees and depth, not on the rows.  The function uses only numpy and its own closure.
+    row reaches at ``depth`` or in a leaf above it.  The function uses only numpy and its own closure.
+    """
+    return _scorer(forest_nodes(spark, model), sizes)
+
+
+def forest_nodes(spark: SparkSession, model: Model) -> pd.DataFrame:
+    """One row per node, trees one after another; ``left`` and ``right`` count from 0 within a tree, and are negative for a leaf.
+
+    The nodes of an MLlib forest come from its saved form; their number depends on trees and depth, not on the rows.
     """
     if isinstance(model, CountedForestModel):
-        return _scorer(model.nodes(), sizes)
+        return model.nodes()
     path = f"{shared_dir(spark)}/creditlens/intermediate/forest-{uuid.uuid4().hex}"
     model.write().save(path)
-    return _scorer(spark.read.parquet(f"{path}/data").selectExpr(
+    return spark.read.parquet(f"{path}/data").selectExpr(
         "treeID AS tree", "nodeData.id AS id", "nodeData.leftChild AS left", "nodeData.rightChild AS right", "nodeData.split.featureIndex AS feature",
         "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold", "nodeData.impurityStats[1] / (nodeData.impurityStats[0] + nodeData.impurityStats[1]) AS share",
-    ).toPandas().sort_values(["tree", "id"]), sizes)
+    ).toPandas().sort_values(["tree", "id"])
 
 
-def _scorer(nodes: pd.DataFrame, sizes: list[tuple[int, int]]) -> Callable[[np.ndarray], list[np.ndarray]]:
+def laid_out(nodes: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """First node of each tree; then left and right child, feature, threshold and class-1 share of each node.  A leaf leads to itself."""
     # ids count from 0 within a tree: shifted by the tree's start they are positions in the table
     tree = nodes["tree"].to_numpy()
     roots = np.searchsorted(tree, np.arange(tree.max() + 1))
@@ -265,7 +275,11 @@ def _scorer(nodes: pd.DataFrame, sizes: list[tuple[int, int]]) -> Callable[[np.n
     here = np.arange(len(nodes))
     left, right = (np.where(inner, nodes[side].to_numpy() + roots[tree], here) for side in ("left", "right"))
     feature = np.where(inner, nodes["feature"].to_numpy(), 0)
-    threshold, share = nodes["threshold"].to_numpy(dtype=float), nodes["share"].to_numpy(dtype=float)
+    return roots, left, right, feature, nodes["threshold"].to_numpy(dtype=float), nodes["share"].to_numpy(dtype=float)
+
+
+def _scorer(nodes: pd.DataFrame, sizes: list[tuple[int, int]]) -> Callable[[np.ndarray], list[np.ndarray]]:
+    roots, left, right, feature, threshold, share = laid_out(nodes)
     deepest = max(depth for _, depth in sizes)
 
     def scores(X: np.ndarray) -> list[np.ndarray]:
