@@ -34,8 +34,10 @@ def _strict_rfm(spark: SparkSession, data_dir: str, snapshot: dt.datetime | None
     txns = ingested_before(read_table(spark, data_dir, "txns"), age_days).select(
         "txn_id", "customer_id", "ingested_at", "transaction_amount", "transaction_datetime"
     )
-    # both parts read the parsed rows, so the time text is parsed once
-    kept, bad = rfm.split_parsed(stored(rfm.parsed_times(txns), "parsed-ledger"))
+    # both parts read the parsed rows, so the time text is parsed once; only rows set aside need these columns
+    parsed = rfm.parsed_times(txns).withColumns({
+        c: F.when(~F.col("parse_ok"), F.col(c)) for c in ("txn_id", "ingested_at", "transaction_datetime", "wall_time")})
+    kept, bad = rfm.split_parsed(stored(parsed, "parsed-ledger"))
     return rfm.rfm_metrics(kept, snapshot), bad
 
 
