Read the ledger's texts once for clean_ledger

Symptom: clean_ledger parsed every time text and product category again for the clean table, the quarantine and the returned rows.
Evidence: on 3.2 million ledger rows the two passes that clean took 85 of 103 task seconds; their expressions had grown too long for the JVM to compile.
Fix: the texts are read while the first deliveries are stored; later passes only copy columns.
Effect: at 1 GB of input CPU 1909 -> 947 s, shuffle 2.84 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 4.26 GB, longest task 58 -> 24 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 9909 -> 3784 s, shuffle 16.87 -> 16.87 GB, spill 0.00 -> 0.00 GB, read 28.71 -> 25.69 GB, longest task 66 -> 26 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1942 -> 804 s, shuffle 2.82 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.20 GB, longest task 61 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.nulls import nan_to_null
 from creditlens.functions.times import parse_time
+from creditlens.workspace import stored
 
 KEY = "customer_id"
 AMOUNT = "transaction_amount"
@@ -91,15 +92,20 @@ def cleaned(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     A row is quarantined when its time text is not empty and does not parse.  ``event_time``
     replaces the text, NaN amounts become NULL, and product categories lose case, outer white
     space and empty text.
+
+    Texts are read once and the results stored, so neither table reads them again, however often it is used.
     """
-    time = parse_time(F.col(TIME_TEXT))
-    bad = time["parse_ok"].eqNullSafe(F.lit(False))
+    time, text = parse_time(TIME_TEXT), F.col(TIME_TEXT)
     category = F.regexp_replace(F.lower("product_category"), r"^\s+|\s+$", "")
-    clean = txns.where(~bad).withColumns({
-        AMOUNT: nan_to_null(AMOUNT), "value": nan_to_null("value"), "product_category": F.when(category != "", category),
-        TIME_TEXT: time["utc_time"],
+    rows = stored(txns.withColumns({
+        "_time": time["utc_time"], "_category": F.nullif(category, F.lit("")),
+        # only unreadable text is needed again
+        TIME_TEXT: F.when(time["wall_time"].isNull() & (text != ""), text),
+    }), "read-deliveries")
+    clean = rows.where(text.isNull()).withColumns({
+        AMOUNT: nan_to_null(AMOUNT), "value": nan_to_null("value"), "product_category": F.col("_category"), TIME_TEXT: F.col("_time"),
     }).withColumnRenamed(TIME_TEXT, "event_time")
-    return clean, txns.where(bad)
+    return clean.drop("_time", "_category"), rows.where(text.isNotNull()).drop("_time", "_category")
 
 
 def with_calendar_parts(df: DataFrame, time_text: str = TIME_TEXT) -> DataFrame:

@@ -33,7 +33,7 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The clean table and the quarantine replace those of the previous run.
     """
-    clean, bad = cust.cleaned(stored(cust.first_deliveries(read_table(spark, data_dir, "txns")), "first-deliveries"))
+    clean, bad = cust.cleaned(cust.first_deliveries(read_table(spark, data_dir, "txns")))
     clean.write.mode("overwrite").parquet(output_path(spark, data_dir, "ledger", "clean"))
     bad.write.mode("overwrite").parquet(output_path(spark, data_dir, "ledger", "quarantine"))
     return clean
