Share passes over the ledger between the sections of profile_report

Symptom: nearly every section of profile_report scanned the ledger for itself, and the missing counts were computed three times.
Evidence: 3.2 million ledger rows led to 45.0 million rows read; the histogram alone took 24 task seconds, as it filtered an array for each row with uncompiled code.
Fix: one aggregate serves overview, missing values, moments, ranges and correlations; quartiles, box plot and histogram share the counted numbers; outliers are filtered after the explode.
Effect: at 1 GB of input CPU 1170 -> 756 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 2.87 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4109 -> 2501 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 30.37 -> 15.77 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1144 -> 766 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 2.84 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,6 +8,8 @@ code on every row) never gather in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -34,13 +36,52 @@ def _stack(wide: DataFrame, cols: list[str], fields: dict[str, str]) -> DataFram
     return wide.select(F.explode(arr).alias("s")).select("s.*")
 
 
-def overview(df: DataFrame) -> DataFrame:
+def _presence(df: DataFrame) -> list[Column]:
+    return [F.count(F.lit(1)).alias("_rows"), *[F.count_if(~is_missing(df, c)).alias(f"{c}__nn") for c in df.columns]]
+
+
+def _moments(cols: list[str]) -> list[Column]:
+    aggs = []
+    for c in cols:
+        v = _num(c)
+        aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
+                 F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
+                 F.max(v).alias(f"{c}__max")]
+    return aggs
+
+
+def _pairs(cols: list[str]) -> list[Column]:
+    aggs = []
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            x, y = _num(a), _num(b)
+            tag = f"{a}__{b}"
+            aggs += [F.regr_count(y, x).alias(f"{tag}__n"), F.regr_sxy(y, x).alias(f"{tag}__sxy"),
+                     F.regr_sxx(y, x).alias(f"{tag}__sxx"), F.regr_syy(y, x).alias(f"{tag}__syy")]
+    return aggs
+
+
+def totals(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row, from one pass, with all that ``overview``, ``missing_counts``, ``numeric_summary``, the range of ``histogram`` and
+    ``correlation_matrix`` need to know of the table; each takes it as ``known``.
+    """
+    return df.agg(*_presence(df), *_moments(cols), *_pairs(cols))
+
+
+def _counted(df: DataFrame, counts: DataFrame | None) -> tuple[DataFrame, Callable[[str], Column], Column]:
+    """Rows, the value of a column in them, and the number of table rows that each stands for.
+
+    These are the table's own rows, or its ``number_counts`` where they are known.
+    """
+    if counts is None:
+        return df, _num, F.lit(1)
+    return counts, lambda c: F.when(F.col("column_name") == c, F.col("value")), F.col("n")
+
+
+def overview(df: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per column: 1-based position, Spark type name, non-null count; table row and column counts."""
     fields = df.schema.fields
-    wide = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(~is_missing(df, f.name)).alias(f"{f.name}__nn") for f in fields],
-    )
+    wide = df.agg(*_presence(df)) if known is None else known
     arr = F.array(
         *[
             F.struct(
@@ -57,29 +98,27 @@ def overview(df: DataFrame) -> DataFrame:
     )
 
 
-def quartiles(df: DataFrame, cols: list[str], relative_error: float = 0.0) -> dict[str, list[float | None]]:
-    """The three quartiles of each column: exact, or approximate in one pass when ``relative_error`` > 0."""
+def quartiles(df: DataFrame, cols: list[str], relative_error: float = 0.0, counts: DataFrame | None = None) -> dict[str, list[float | None]]:
+    """The three quartiles of each column: exact, or approximate in one pass when ``relative_error`` > 0.
+
+    ``counts`` holds the ``number_counts`` where they are known already.
+    """
     if relative_error <= 0:
-        return exact_quantiles(df, cols, QUARTILES)
+        return exact_quantiles(df, cols, QUARTILES, counts)
     accuracy = max(1, int(round(1.0 / relative_error)))
     row = df.agg(*[F.percentile_approx(_num(c), QUARTILES, accuracy).alias(c) for c in cols]).first()
     return {c: row[c] or [None] * 3 for c in cols}
 
 
 def numeric_summary(df: DataFrame, cols: list[str], relative_error: float = 0.0,
-                    found: dict[str, list[float | None]] | None = None) -> DataFrame:
+                    found: dict[str, list[float | None]] | None = None, known: DataFrame | None = None) -> DataFrame:
     """count, mean, sample std, min, quartiles (exact or approximate) and max per column.
 
     ``found`` holds the ``quartiles`` where they are known already.
     """
-    aggs, found = [], found or quartiles(df, cols, relative_error)
-    for c in cols:
-        v = _num(c)
-        aggs += [F.count(v).alias(f"{c}__count"), F.avg(v).alias(f"{c}__mean"),
-                 F.stddev_samp(v).alias(f"{c}__std"), F.min(v).alias(f"{c}__min"),
-                 F.max(v).alias(f"{c}__max")]
-        aggs += [F.lit(q).cast("double").alias(f"{c}__{k}") for k, q in zip(("q25", "q50", "q75"), found[c])]
-    wide = df.agg(*aggs)
+    found = found or quartiles(df, cols, relative_error)
+    wide = (df.agg(*_moments(cols)) if known is None else known).select(
+        "*", *[F.lit(q).cast("double").alias(f"{c}__{k}") for c in cols for k, q in zip(("q25", "q50", "q75"), found[c])])
     names = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
     return _stack(wide, cols, {n: n for n in names})
 
@@ -151,14 +190,11 @@ def approx_top_values(df: DataFrame, cols: list[str], k: int = 20, tracked: int
         F.col("rank") <= k).select("column_name", "rank", "value", "count")
 
 
-def missing_counts(df: DataFrame) -> DataFrame:
+def missing_counts(df: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """(column_name, position, n_missing, pct_missing) for every column, NaN counted as missing."""
-    wide = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(is_missing(df, c)).alias(f"{c}__m") for c in df.columns],
-    )
+    wide = df.agg(*_presence(df)) if known is None else known
     arr = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.col(f"{c}__m").alias("n_missing"))
+        *[F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), (F.col("_rows") - F.col(f"{c}__nn")).alias("n_missing"))
           for i, c in enumerate(df.columns)]
     )
     return wide.select(F.explode(arr).alias("s"), "_rows").select(
@@ -166,9 +202,9 @@ def missing_counts(df: DataFrame) -> DataFrame:
     )
 
 
-def missing_report(df: DataFrame) -> DataFrame:
+def missing_report(df: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Columns with at least one missing value, most missing first (ties by name)."""
-    mc = missing_counts(df).where(F.col("n_missing") > 0)
+    mc = missing_counts(df, known).where(F.col("n_missing") > 0)
     w = Window.orderBy(F.col("n_missing").desc(), F.col("column_name"))
     # one row per column: this window sorts at most a few hundred rows
     return mc.select(
@@ -177,14 +213,15 @@ def missing_report(df: DataFrame) -> DataFrame:
 
 
 def box_stats(df: DataFrame, cols: list[str], relative_error: float = 0.0,
-              found: dict[str, list[float | None]] | None = None) -> DataFrame:
+              found: dict[str, list[float | None]] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Quartiles, IQR fences, whiskers (actual data values) and outlier counts per column.
 
     Pass one computes the quartiles; pass two applies the fences as literals
     to find whiskers and count outliers exactly.  ``found`` holds the
-    ``quartiles`` where they are known already.
+    ``quartiles``, ``counts`` the ``number_counts`` where they are known already.
     """
-    found = found or quartiles(df, cols, relative_error)
+    found = found or quartiles(df, cols, relative_error, counts)
+    rows, value, n = _counted(df, counts)
     fences = {}
     for c in cols:
         q1, med, q3 = found[c]
@@ -196,7 +233,7 @@ def box_stats(df: DataFrame, cols: list[str], relative_error: float = 0.0,
     aggs = []
     for c in cols:
         lo, hi = fences[c][4], fences[c][5]
-        v = _num(c)
+        v = value(c)
         if lo is None:
             aggs += [F.lit(None).cast("double").alias(f"{c}__lw"), F.lit(None).cast("double").alias(f"{c}__uw"),
                      F.lit(0).cast("long").alias(f"{c}__out")]
@@ -204,15 +241,15 @@ def box_stats(df: DataFrame, cols: list[str], relative_error: float = 0.0,
         aggs += [
             F.min(F.when(v >= F.lit(lo), v)).alias(f"{c}__lw"),
             F.max(F.when(v <= F.lit(hi), v)).alias(f"{c}__uw"),
-            F.count_if((v < F.lit(lo)) | (v > F.lit(hi))).alias(f"{c}__out"),
+            F.coalesce(F.sum(F.when((v < F.lit(lo)) | (v > F.lit(hi)), n)), F.lit(0)).alias(f"{c}__out"),
         ]
-    w = df.agg(*aggs).first()
-    rows = []
+    w = rows.agg(*aggs).first()
+    boxes = []
     for c in cols:
         q1, med, q3, iqr, lo, hi = fences[c]
-        rows.append((c, q1, med, q3, iqr, lo, hi, w[f"{c}__lw"], w[f"{c}__uw"], int(w[f"{c}__out"])))
+        boxes.append((c, q1, med, q3, iqr, lo, hi, w[f"{c}__lw"], w[f"{c}__uw"], int(w[f"{c}__out"])))
     return df.sparkSession.createDataFrame(
-        rows,
+        boxes,
         "column_name string, q1 double, median double, q3 double, iqr double, lower_fence double, "
         "upper_fence double, lower_whisker double, upper_whisker double, n_outliers bigint",
     )
@@ -235,22 +272,23 @@ def outlier_rows(df: DataFrame, box: DataFrame, cols: list[str], carry: list[str
         return df.sparkSession.createDataFrame([], "column_name string, value double").select(
             F.lit(None).cast("string").alias("column_name"), *[F.lit(None).alias(x) for x in carry],
             F.lit(None).cast("double").alias("value")).limit(0)
-    hits = df.select(*carry, F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull())).alias("o"))
+    hits = df.select(*carry, F.explode(F.array(*parts)).alias("o")).where("o IS NOT NULL")
     return hits.select("o.column_name", *carry, "o.value")
 
 
-def histogram(df: DataFrame, cols: list[str], bins: int = N_BINS) -> DataFrame:
+def histogram(df: DataFrame, cols: list[str], bins: int = N_BINS, known: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Equal-width bin counts from min to max (last bin closed), all bins present.
 
     A constant column spans value - 0.5 to value + 0.5.  The bin index from
     division is corrected against the stated edges so floating-point rounding
-    never puts a value in a neighbouring bin.
+    never puts a value in a neighbouring bin.  ``counts`` holds the ``number_counts`` where they are known already.
     """
     spark = df.sparkSession
-    mm = df.agg(*[x for c in cols for x in (F.min(_num(c)).alias(f"{c}__lo"), F.max(_num(c)).alias(f"{c}__hi"))]).first()
+    mm = (df.agg(*[x for c in cols for x in (F.min(_num(c)).alias(f"{c}__min"), F.max(_num(c)).alias(f"{c}__max"))]) if known is None else known).first()
+    rows, value, n = _counted(df, counts)
     ranges = {}
     for c in cols:
-        lo, hi = mm[f"{c}__lo"], mm[f"{c}__hi"]
+        lo, hi = mm[f"{c}__min"], mm[f"{c}__max"]
         if lo is None:
             continue
         if lo == hi:
@@ -258,7 +296,7 @@ def histogram(df: DataFrame, cols: list[str], bins: int = N_BINS) -> DataFrame:
         ranges[c] = (lo, (hi - lo) / bins)
     parts = []
     for c, (start, w) in ranges.items():
-        v = _num(c)
+        v = value(c)
         b = F.floor((v - F.lit(start)) / F.lit(w)).cast("int") + 1
         b = F.least(F.greatest(b, F.lit(1)), F.lit(bins))
         lower = F.lit(start) + (b - 1).cast("double") * F.lit(w)
@@ -271,30 +309,24 @@ def histogram(df: DataFrame, cols: list[str], bins: int = N_BINS) -> DataFrame:
     grid = spark.createDataFrame(grid_rows, "column_name string, bin int, lower double, upper double")
     if not parts:
         return grid.withColumn("count", F.lit(0).cast("long"))
-    counts = (
-        df.select(F.explode(F.filter(F.array(*parts), lambda x: x.isNotNull())).alias("h"))
+    filled = (
+        rows.select(n.alias("n"), F.explode(F.array(*parts)).alias("h"))
+        .where("h IS NOT NULL")
         .groupBy("h.column_name", "h.bin")
-        .count()
+        .agg(F.sum("n").alias("count"))
     )
-    return grid.join(counts, ["column_name", "bin"], "left").select(
+    return grid.join(filled, ["column_name", "bin"], "left").select(
         "column_name", "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).alias("count")
     )
 
 
-def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, cols: list[str], known: DataFrame | None = None) -> DataFrame:
     """Pearson correlation and pair count of every ordered column pair, diagonal included.
 
     Uses the ``regr_*`` aggregates, which skip rows where either value is
     missing and give NULL (not an error) for a constant column.
     """
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            x, y = _num(a), _num(b)
-            tag = f"{a}__{b}"
-            aggs += [F.regr_count(y, x).alias(f"{tag}__n"), F.regr_sxy(y, x).alias(f"{tag}__sxy"),
-                     F.regr_sxx(y, x).alias(f"{tag}__sxx"), F.regr_syy(y, x).alias(f"{tag}__syy")]
-    r = df.agg(*aggs).first()
+    r = (df.agg(*_pairs(cols)) if known is None else known).first()
     rows = []
     for i, a in enumerate(cols):
         for b in cols[i:]:

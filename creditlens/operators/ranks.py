@@ -47,7 +47,10 @@ def quantiles_of_counts(counts: DataFrame, fractions: list[float]) -> dict[str,
     A quantile lies at position fraction x (rows - 1), between its two neighbours.  Only the
     pieces that hold a wanted position are ranked.
     """
-    pieces = _pieces(counts.select("column_name", "value", "n"), ["column_name", "value"])
+    return _quantiles_of_pieces(_pieces(counts.select("column_name", "value", "n"), ["column_name", "value"]), fractions)
+
+
+def _quantiles_of_pieces(pieces: DataFrame, fractions: list[float]) -> dict[str, list[float]]:
     sizes: dict[str, list[tuple[int, int]]] = {}
     for r in pieces.groupBy("column_name", "_piece").agg(F.sum("n").alias("n")).orderBy("column_name", "_piece").collect():
         sizes.setdefault(r["column_name"], []).append((r["_piece"], r["n"]))
@@ -61,7 +64,7 @@ def quantiles_of_counts(counts: DataFrame, fractions: list[float]) -> dict[str,
     if not wanted:
         return {}
     # at most two ranks for each column and fraction
-    ranks = F.broadcast(counts.sparkSession.createDataFrame(sorted(wanted), "column_name string, _piece int, rank long, _at long"))
+    ranks = F.broadcast(pieces.sparkSession.createDataFrame(sorted(wanted), "column_name string, _piece int, rank long, _at long"))
     inside = Window.partitionBy("column_name", "_piece").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     needed = pieces.join(ranks.select("column_name", "_piece").distinct(), ["column_name", "_piece"], "left_semi")
     found = needed.withColumn("_to", F.sum("n").over(inside)).join(ranks, ["column_name", "_piece"]).where(
@@ -75,10 +78,18 @@ def quantiles_of_counts(counts: DataFrame, fractions: list[float]) -> dict[str,
     return {column: [between(column, p) for p in places] for column, places in positions.items()}
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], fractions: list[float]) -> dict[str, list[float | None]]:
-    """Exact quantiles of the non-null values of each column; NULLs for a column without any."""
+def number_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """How many rows ``n`` have each non-null ``value`` of each column (``column_name``), written once in sorted pieces."""
     values = F.array(*(F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("value")) for c in cols))
     counts = df.select(F.explode(values).alias("s")).select("s.*").where("value IS NOT NULL").groupBy("column_name", "value").agg(
         F.count("*").alias("n"))
-    found = quantiles_of_counts(counts, fractions)
+    return _pieces(counts, ["column_name", "value"])
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], fractions: list[float], counts: DataFrame | None = None) -> dict[str, list[float | None]]:
+    """Exact quantiles of the non-null values of each column; NULLs for a column without any.
+
+    ``counts`` holds the ``number_counts`` where they are known already.
+    """
+    found = _quantiles_of_pieces(number_counts(df, cols) if counts is None else counts, fractions)
     return {c: found.get(c, [None] * len(fractions)) for c in cols}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creditlens.operators import daily_profile as daily
 from creditlens.operators import profiling as prof
+from creditlens.operators.ranks import number_counts
 from creditlens.sources.tables import read_table
 from creditlens.workspace import output_path, path_exists, run_path, stored
 
@@ -113,16 +114,17 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per ledger column; every section is also written as its own table."""
     txns = _txns(spark, data_dir)
     base = run_path(spark, data_dir, "profile")
-    # quartiles and counts of text values serve two sections each
-    found, counts = prof.quartiles(txns, NUMERIC), stored(prof.value_counts(txns, TEXT), "value-counts")
+    # each serves several sections, which then need not read the ledger
+    known, numbers = stored(prof.totals(txns, NUMERIC), "ledger-totals"), number_counts(txns, NUMERIC)
+    found, counts = prof.quartiles(txns, NUMERIC, counts=numbers), stored(prof.value_counts(txns, TEXT), "value-counts")
     sections = {
-        "overview": prof.overview(txns),
-        "numeric": prof.numeric_summary(txns, NUMERIC, found=found),
+        "overview": prof.overview(txns, known),
+        "numeric": prof.numeric_summary(txns, NUMERIC, found=found, known=known),
         "categorical": prof.categorical_summary(txns, TEXT, counts),
-        "histogram": prof.histogram(txns, NUMERIC),
-        "correlation": prof.correlation_matrix(txns, NUMERIC),
-        "missing": prof.missing_report(txns),
-        "box": prof.box_stats(txns, NUMERIC, found=found),
+        "histogram": prof.histogram(txns, NUMERIC, known=known, counts=numbers),
+        "correlation": prof.correlation_matrix(txns, NUMERIC, known),
+        "missing": prof.missing_report(txns, known),
+        "box": prof.box_stats(txns, NUMERIC, found=found, counts=numbers),
         "top_values": prof.top_values(txns, TEXT, counts=counts),
         "preview": prof.preview(txns, ["ingested_at", "txn_id"], PREVIEW_COLUMNS),
     }
@@ -130,7 +132,7 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, frame in sections.items():
         frame.write.mode("overwrite").parquet(f"{base}/{name}")
     read = {name: spark.read.parquet(f"{base}/{name}") for name in sections}
-    missing_all = prof.missing_counts(txns).select("column_name", "n_missing", "pct_missing")
+    missing_all = prof.missing_counts(txns, known).select("column_name", "n_missing", "pct_missing")
     num = read["numeric"].select("column_name", "mean", "std", "min", F.col("q50").alias("median"), "max")
     box = read["box"].select("column_name", "n_outliers")
     cat = read["categorical"].select("column_name", "n_distinct", "top", "top_freq")
